@@ -57,7 +57,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn(
         SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("long"))
+    replicas = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
     salted_dim = dim.withColumn(
-        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
-                        .otherwise(F.array(F.lit(0)))).cast("long"))
+        SALT, F.explode(replicas.otherwise(F.array(F.lit(0).cast("long")))))
     return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)
