@@ -60,10 +60,10 @@ _SIGNED_SQL = f"""CAST(sum(amount) AS {SQL_MONEY}) AS net,
 SIGNED_AMOUNTS_SQL = f"""
 WITH t AS (SELECT DISTINCT * FROM bank_transactions WHERE status = 'completed'),
      s AS (SELECT {_SIGNED_SQL} FROM t)
-SELECT 'net' AS measure, net AS value FROM s
-UNION ALL SELECT 'credits', credits FROM s
-UNION ALL SELECT 'debits', debits FROM s
-UNION ALL SELECT 'volume', volume FROM s
+SELECT 'net' AS measure, net AS value, '{SIGNED_NOTES["net"]}' AS reading FROM s
+UNION ALL SELECT 'credits', credits, '{SIGNED_NOTES["credits"]}' FROM s
+UNION ALL SELECT 'debits', debits, '{SIGNED_NOTES["debits"]}' FROM s
+UNION ALL SELECT 'volume', volume, '{SIGNED_NOTES["volume"]}' FROM s
 """
 
 

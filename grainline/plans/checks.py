@@ -306,12 +306,14 @@ def shop_control_totals(spark: SparkSession, source_dir: str,
 
 SHOP_CONTROL_TOTALS_SQL = """
 SELECT 'joined_rows' AS measure,
-       CAST((SELECT count(*) FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id) AS DECIMAL(38,2)) AS value
+       CAST((SELECT count(*) FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id) AS DECIMAL(38,2)) AS value,
+       CAST(NULL AS DECIMAL(38,2)) AS expected, CAST(NULL AS BOOLEAN) AS passed
 UNION ALL
-SELECT 'total_revenue', CAST((SELECT sum(quantity * unit_price) FROM order_items) AS DECIMAL(38,2))
+SELECT 'total_revenue', CAST((SELECT sum(quantity * unit_price) FROM order_items) AS DECIMAL(38,2)), NULL, NULL
 UNION ALL
 SELECT 'customers_without_orders', CAST((SELECT count(DISTINCT customer_id) FROM customers c
-       WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)) AS DECIMAL(38,2))
+       WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)) AS DECIMAL(38,2)),
+       NULL, NULL
 """
 
 
@@ -327,12 +329,13 @@ def bank_control_totals(spark: SparkSession, source_dir: str,
 
 
 BANK_CONTROL_TOTALS_SQL = """
-SELECT 'credits' AS measure, CAST(sum(amount) FILTER (WHERE amount > 0) AS DECIMAL(38,2)) AS value
+SELECT 'credits' AS measure, CAST(sum(amount) FILTER (WHERE amount > 0) AS DECIMAL(38,2)) AS value,
+       CAST(NULL AS DECIMAL(38,2)) AS expected, CAST(NULL AS BOOLEAN) AS passed
 FROM bank_transactions WHERE status = 'completed'
 UNION ALL
-SELECT 'debits', CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(38,2))
+SELECT 'debits', CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(38,2)), NULL, NULL
 FROM bank_transactions WHERE status = 'completed'
 UNION ALL
-SELECT 'net', CAST(sum(amount) AS DECIMAL(38,2)) FROM bank_transactions WHERE status = 'completed'
+SELECT 'net', CAST(sum(amount) AS DECIMAL(38,2)), NULL, NULL FROM bank_transactions WHERE status = 'completed'
 """
 

@@ -184,3 +184,46 @@ def cluster_order_items_by_order(spark: SparkSession, source_dir: str,
     items = read_table(spark, source_dir, "order_items")
     path = target or scratch_path(spark, "order_items_by_order")
     return write_clustered(items, "order_id", path)
+
+
+def _reload_sql(spec: DatasetSpec) -> str:
+    from grainline.plans.checks import _reader_sql
+    parts = []
+    for t in spec.tables:
+        key_error = (f"{t.key} IS NULL OR {t.key} IN "
+                     f"(SELECT {t.key} FROM {t.name} GROUP BY 1 HAVING count(*) > 1)")
+        orphan = " OR ".join(
+            f"({fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {fk.parent} p "
+            f"WHERE p.{fk.parent_key} = x.{fk.column}))" for fk in t.foreign_keys) or "false"
+        nulls = " OR ".join(f"{c} IS NULL" for c in t.required) or "false"
+        dates = " OR ".join(f"({c} IS NOT NULL AND ({_reader_sql(c, p)}) IS NULL)"
+                            for c, p in t.text_dates.items()) or "false"
+        parts.append(
+            f"SELECT '{t.name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+            f"CAST(count(*) FILTER (WHERE {key_error}) AS BIGINT) AS n_key_errors, "
+            f"CAST(count(*) FILTER (WHERE {orphan}) AS BIGINT) AS n_orphans, "
+            f"CAST(count(*) FILTER (WHERE {nulls}) AS BIGINT) AS n_null_errors, "
+            f"CAST(count(*) FILTER (WHERE {dates}) AS BIGINT) AS n_bad_dates FROM {t.name} x")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH r AS ({body})\nSELECT *, bool_and(n_key_errors + n_orphans + n_null_errors "
+            f"+ n_bad_dates = 0) OVER () AS published FROM r")
+
+
+RELOAD_SHOP_DATASET_SQL = _reload_sql(DATASETS["shop"])
+RELOAD_BANK_DATASET_SQL = _reload_sql(DATASETS["bank"])
+RELOAD_CLINIC_DATASET_SQL = _reload_sql(DATASETS["clinic"])
+
+LOAD_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, * FROM ({_reload_sql(spec)})" for name, spec in DATASETS.items())
+
+ASSIGN_EVENT_IDS_SQL = """
+WITH m AS (SELECT coalesce(max(event_id), 0) AS top FROM appointment_events)
+SELECT event_id, appointment_id, event_type, event_time, actor
+FROM appointment_events WHERE event_id IS NOT NULL
+UNION ALL
+SELECT CAST(m.top + row_number() OVER (ORDER BY event_time, appointment_id, event_type, actor NULLS FIRST)
+            AS BIGINT), appointment_id, event_type, event_time, actor
+FROM appointment_events, m WHERE event_id IS NULL
+"""
+
+CLUSTER_ORDER_ITEMS_BY_ORDER_SQL = "SELECT * FROM order_items"

@@ -176,13 +176,17 @@ def shop_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fanout_sql(parent: str, child: str, key: str) -> str:
+    notes = {m: "'" + n.replace("'", "''") + "'" for m, n in FANOUT_NOTES.items()}
     return f"""
-SELECT 'parent_rows' AS measure, CAST((SELECT count(*) FROM {parent}) AS BIGINT) AS value
+SELECT 'parent_rows' AS measure, CAST((SELECT count(*) FROM {parent}) AS BIGINT) AS value,
+       {notes['parent_rows']} AS reading
 UNION ALL
-SELECT 'joined_rows', CAST((SELECT count(*) FROM {parent} p JOIN {child} c ON p.{key} = c.{key}) AS BIGINT)
+SELECT 'joined_rows', CAST((SELECT count(*) FROM {parent} p JOIN {child} c ON p.{key} = c.{key}) AS BIGINT),
+       {notes['joined_rows']}
 UNION ALL
 SELECT 'distinct_joined_parents',
-       CAST((SELECT count(DISTINCT p.{key}) FROM {parent} p JOIN {child} c ON p.{key} = c.{key}) AS BIGINT)
+       CAST((SELECT count(DISTINCT p.{key}) FROM {parent} p JOIN {child} c ON p.{key} = c.{key}) AS BIGINT),
+       {notes['distinct_joined_parents']}
 """
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.dates import strict_minute
-from grainline.plans.clinic import lifecycle_rank
+from grainline.plans.clinic import APPOINTMENT_LATEST_EVENT_SQL, lifecycle_rank
 from grainline.session import scratch_path
 from grainline.streaming.common import (current_from_change_log, run_to_change_log,
                                         stream_table, use_rocksdb)
@@ -39,3 +39,7 @@ def streaming_appointment_status(spark: SparkSession, source_dir: str, sink: str
     stream = stream_table(spark, source_dir, "appointment_events", files_per_batch)
     run_to_change_log(status_stream(stream), sink, "appointment_status")
     return current_from_change_log(spark, sink, "appointment_id", STATUS_COLUMNS)
+
+
+# Once all input is processed the state equals the batch result.
+STREAMING_APPOINTMENT_STATUS_SQL = APPOINTMENT_LATEST_EVENT_SQL

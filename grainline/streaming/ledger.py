@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainline.plans.bank import COMPLETED, signed_sums
+from grainline.plans.bank import SIGNED_AMOUNTS_BY_ACCOUNT_SQL, COMPLETED, signed_sums
 from grainline.session import scratch_path
 from grainline.streaming.common import (current_from_change_log, run_to_change_log,
                                         stream_table, use_rocksdb)
@@ -33,3 +33,7 @@ def streaming_account_ledger(spark: SparkSession, source_dir: str, sink: str | N
     stream = stream_table(spark, source_dir, "bank_transactions", files_per_batch)
     run_to_change_log(ledger_stream(stream), sink, "account_ledger")
     return current_from_change_log(spark, sink, "account_id", LEDGER_COLUMNS)
+
+
+# Once all input is processed the state equals the batch result.
+STREAMING_ACCOUNT_LEDGER_SQL = SIGNED_AMOUNTS_BY_ACCOUNT_SQL

@@ -40,13 +40,11 @@ def test_check_matches_sql(spark, folder, con, job, sql):
 
 
 def test_shop_control_totals_sql(spark, folder, con):
-    got = [(r["measure"], r["value"]) for r in checks.shop_control_totals(spark, folder).collect()]
-    assert_same_rows(got, con.sql(checks.SHOP_CONTROL_TOTALS_SQL).fetchall())
+    assert_same_rows(checks.shop_control_totals(spark, folder).collect(), con.sql(checks.SHOP_CONTROL_TOTALS_SQL).fetchall())
 
 
 def test_bank_control_totals_sql(spark, folder, con):
-    got = [(r["measure"], r["value"]) for r in checks.bank_control_totals(spark, folder).collect()]
-    assert_same_rows(got, con.sql(checks.BANK_CONTROL_TOTALS_SQL).fetchall())
+    assert_same_rows(checks.bank_control_totals(spark, folder).collect(), con.sql(checks.BANK_CONTROL_TOTALS_SQL).fetchall())
 
 
 def test_control_totals_raise_on_mismatch(spark, folder):
