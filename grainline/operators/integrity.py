@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grainline.functions.dates import is_bad_text_date
 from grainline.model import TableSpec
-from grainline.operators.skew import skew_join
+from grainline.operators.skew import hot_keys, skew_join
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -58,7 +58,7 @@ def orphan_row_count(child: DataFrame, spec: TableSpec, parents: dict[str, DataF
     for i, fk in enumerate(fks):
         orphans = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key).select(
             F.col("orphan_value").alias(fk.column), F.lit(True).alias(f"_o{i}"))
-        flagged = skew_join(flagged, orphans, fk.column, "left")
+        flagged = skew_join(flagged, orphans, fk.column, "left", hot=hot_keys(child, fk.column))
         flags.append(F.col(f"_o{i}").isNotNull())
     any_orphan = reduce(lambda a, b: a | b, flags)
     return flagged.agg(F.coalesce(F.sum(F.when(any_orphan, F.col("_n"))), F.lit(0))

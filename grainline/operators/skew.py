@@ -45,7 +45,13 @@ def hot_keys(df: DataFrame, key: str, max_hot: int | None = None) -> list:
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
               hot: list | None = None, salts: int | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys split over ``salts`` tasks."""
+    """``fact.join(dim, key, how)`` with hot keys split over ``salts`` tasks.
+
+    Pass ``hot`` computed with ``hot_keys`` on the stored table the fact
+    derives from: counting one column of a scan is cheap, while counting a
+    derived DataFrame would run its whole plan again. Any list gives the same
+    result; the list only decides which keys are spread.
+    """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     if hot is None:

@@ -16,7 +16,7 @@ from grainline.functions.dates import month_start, strict_date
 from grainline.functions.money import MONEY, money, money_sum
 from grainline.operators.dedup import distinct_rows
 from grainline.operators.measures import readings
-from grainline.operators.skew import skew_join
+from grainline.operators.skew import hot_keys, skew_join
 from grainline.plans.sqltext import MONEY as SQL_MONEY
 from grainline.plans.sqltext import date_sql
 from grainline.sources.tables import read_table
@@ -115,10 +115,10 @@ FROM bank_transactions
 
 def transactions_with_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct transactions joined to a known merchant."""
-    tx = distinct_rows(read_table(spark, source_dir, "bank_transactions")).where(
-        F.col("merchant_id").isNotNull())
+    raw = read_table(spark, source_dir, "bank_transactions")
+    tx = distinct_rows(raw).where(F.col("merchant_id").isNotNull())
     merchants = read_table(spark, source_dir, "merchants")
-    return skew_join(tx, merchants, "merchant_id").select(
+    return skew_join(tx, merchants, "merchant_id", hot=hot_keys(raw, "merchant_id")).select(
         "transaction_id", "account_id", "amount", "merchant_id", "merchant_name", "category")
 
 
@@ -130,9 +130,10 @@ FROM (SELECT DISTINCT * FROM bank_transactions) t JOIN merchants m ON t.merchant
 
 def transactions_with_optional_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct transactions with their merchant when there is a known one."""
-    tx = distinct_rows(read_table(spark, source_dir, "bank_transactions"))
+    raw = read_table(spark, source_dir, "bank_transactions")
     merchants = read_table(spark, source_dir, "merchants")
-    return skew_join(tx, merchants, "merchant_id", "left").select(
+    return skew_join(distinct_rows(raw), merchants, "merchant_id", "left",
+                     hot=hot_keys(raw, "merchant_id")).select(
         "transaction_id", "account_id", "amount", "transaction_type", "merchant_id",
         "merchant_name", "category")
 

@@ -18,7 +18,7 @@ from grainline.functions.money import MONEY, line_amount, money, money_sum, roun
 from grainline.operators.dedup import distinct_rows
 from grainline.operators.hierarchy import resolve_paths
 from grainline.operators.numbering import number_rows
-from grainline.operators.skew import skew_join
+from grainline.operators.skew import hot_keys, skew_join
 from grainline.plans.sqltext import MONEY as SQL_MONEY
 from grainline.plans.sqltext import date_sql
 from grainline.sources.tables import read_table
@@ -196,11 +196,11 @@ SHOP_FANOUT_AUDIT_SQL = fanout_sql("shop_orders", "order_items", "order_id")
 def price_drift_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct lines billed off the current catalogue price, with the money
     the difference makes."""
-    items = distinct_rows(read_table(spark, source_dir, "order_items")).where(
-        F.col("unit_price").isNotNull())
+    raw = read_table(spark, source_dir, "order_items")
+    items = distinct_rows(raw).where(F.col("unit_price").isNotNull())
     products = read_table(spark, source_dir, "products").select(
         "product_id", F.col("unit_price").alias("catalogue_price"))
-    joined = skew_join(items, products, "product_id")
+    joined = skew_join(items, products, "product_id", hot=hot_keys(raw, "product_id"))
     return joined.where(F.col("unit_price") != F.col("catalogue_price")).select(
         "order_item_id", "order_id", "product_id", "quantity",
         F.col("unit_price").alias("billed_price"), "catalogue_price",
