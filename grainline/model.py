@@ -54,10 +54,19 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
+        """The declared schema; required columns are marked not nullable."""
         return T.StructType([
             T.StructField(c.name, c.dtype, c.nullable, {"comment": c.comment})
             for c in self.columns])
 
+    @property
+    def extract_schema(self) -> T.StructType:
+        """The schema extracts are read and written with: every column may
+        hold a null, since Spark enforces no NOT NULL and the load checks
+        report such rows instead of failing on the first one."""
+        return T.StructType([
+            T.StructField(c.name, c.dtype, True, {"comment": c.comment}) for c in self.columns])
+
 
 @dataclass(frozen=True)
 class DatasetSpec:

@@ -21,6 +21,17 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def side_by_side(rows: dict[str, DataFrame]) -> DataFrame:
+    """Combine one-row aggregates into one row, one column per name.
+
+    Each aggregate becomes a labelled (name, value) row; a union and one
+    conditional aggregate put them side by side, with no cross join.
+    """
+    labelled = union_all([df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast("long").alias("_v"))
+                          for name, df in rows.items()])
+    return labelled.agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in rows])
+
+
 def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """(key_value, n_rows, n_versions) for null keys and keys held twice.
 

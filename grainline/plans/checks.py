@@ -241,11 +241,9 @@ def row_differs_check(spark: SparkSession, source_dir: str,
                       expected: tuple | None = None) -> DataFrame:
     """The shop's five row counts against an expected tuple (nulls allowed)."""
     expected = list(expected) if expected is not None else [None] * 5
-    counts = [read_table(spark, source_dir, t).agg(F.count("*").alias(c))
-              for t, c in zip(_ROW_DIFFERS_TABLES, _ROW_DIFFERS_COLUMNS)]
-    row = counts[0]
-    for other in counts[1:]:
-        row = row.crossJoin(other)
+    row = integrity.side_by_side({
+        c: read_table(spark, source_dir, t).agg(F.count("*"))
+        for t, c in zip(_ROW_DIFFERS_TABLES, _ROW_DIFFERS_COLUMNS)})
     measured = [F.col(c) for c in _ROW_DIFFERS_COLUMNS]
     some_unequal = integrity.any_of([
         F.coalesce(m != F.lit(e), F.lit(False)) for m, e in zip(measured, expected) if e is not None])

@@ -53,10 +53,13 @@ def table_checks(tables: dict[str, DataFrame], spec: DatasetSpec) -> list[tuple]
         df = tables[t.name]
         per_key = df.groupBy(t.key).count()
         keys = per_key.agg(F.coalesce(F.sum(F.when(F.col(t.key).isNull() | (F.col("count") > 1),
-                                                   F.col("count"))), F.lit(0))
-                           .cast("long").alias("n_key_errors"))
-        row = (integrity.row_faults(df, t).crossJoin(keys)
-               .crossJoin(integrity.orphan_row_count(df, t, tables)).first())
+                                                   F.col("count"))), F.lit(0)))
+        faults = integrity.row_faults(df, t)
+        row = integrity.side_by_side({
+            "n_rows": faults.select("n_rows"), "n_key_errors": keys,
+            "n_orphans": integrity.orphan_row_count(df, t, tables),
+            "n_null_errors": faults.select("n_null_errors"),
+            "n_bad_dates": faults.select("n_bad_dates")}).first()
         rows.append((t.name, *[int(row[c]) for c in COUNTS]))
     return rows
 

@@ -37,3 +37,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def create_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Create an empty table with the declared schema at ``path``."""
+    df = spark.createDataFrame([], spec.extract_schema)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def insert_rows(spark: SparkSession, spec: TableSpec, rows: list, path: str) -> DataFrame:
+    """Append literal rows, given as tuples in column order or as dicts by
+    column name (missing names are null), to the table at ``path``."""
+    names = spec.column_names
+    tuples = [tuple(r.get(n) for n in names) if isinstance(r, dict) else tuple(r) for r in rows]
+    spark.createDataFrame(tuples, spec.extract_schema).write.mode("append").parquet(path)
+    return typed(spark.read.parquet(path), spec)

@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, source_dir: str, table: str,
         path = f"{root}/{table}.parquet"
         if not fs.is_dir(spark, path):
             path = path[:-1] + "[t]"
-    schema = TABLES[table].schema
+    schema = TABLES[table].extract_schema
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
