@@ -1,4 +1,4 @@
-"""Command line: ``python -m grainline load --source DIR --warehouse DIR [--dataset NAME]``.
+"""Command line: ``python -m grainline load --source DIR --warehouse DIR [--dataset NAME] [--cluster]``.
 
 Refreshes every dataset found under the source folder, or only the one named,
 prints each table's validation report, and exits with status 1 if any
@@ -22,8 +22,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--source", required=True, help="folder holding the extracts")
     load.add_argument("--warehouse", required=True, help="folder holding the published versions")
     load.add_argument("--dataset", choices=sorted(DATASETS), help="refresh only this dataset")
+    load.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
     args = parser.parse_args(argv)
-    spark = build_session("grainline-load")
+    spark = build_session("grainline-load", cluster=args.cluster)
     try:
         load_all_datasets(spark, args.source, args.warehouse, args.dataset,
                           raise_on_failure=True).show(100, truncate=False)

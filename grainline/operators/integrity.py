@@ -35,14 +35,19 @@ def side_by_side(rows: dict[str, DataFrame]) -> DataFrame:
 def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """(key_value, n_rows, n_versions) for null keys and keys held twice.
 
-    Rows are first counted per distinct row, spread by all columns, then per
-    key, so neither repeated rows nor a hot key meet in one task unreduced.
+    Only the key column is shuffled to find the violating keys, combined
+    map-side. Whole rows are grouped only for those keys, spread by all
+    columns, so neither repeated rows nor a hot key meet in one task
+    unreduced.
     """
     key = spec.key
-    versions = df.groupBy(*df.columns).count()
-    per_key = versions.groupBy(key).agg(F.sum("count").alias("n_rows"),
-                                        F.count("*").alias("n_versions"))
-    return per_key.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(
+    per_key = (df.groupBy(key).agg(F.count("*").alias("n_rows"))
+               .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
+    suspects = df.join(per_key.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    versions = (suspects.unionByName(df.where(F.col(key).isNull()))
+                .groupBy(*df.columns).count()
+                .groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("n_versions")))
+    return per_key.join(versions, F.col(key).eqNullSafe(F.col("_k"))).select(
         F.col(key).cast("long").alias("key_value"), "n_rows", "n_versions")
 
 

@@ -9,13 +9,29 @@ indexes on foreign keys.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 
-def write_clustered(df: DataFrame, key: str, path: str, files: int | None = None) -> DataFrame:
-    """Write ``df`` clustered by ``key`` to ``path``; return it read back."""
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads."""
+    from grainline.sources.fs import size_of
+    return sum(size_of(df.sparkSession, f) for f in df.inputFiles())
+
+
+def write_clustered(df: DataFrame, key: str, path: str, files: int | None = None,
+                    target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Write ``df`` clustered by ``key`` to ``path``; return it read back.
+
+    Without ``files``, the file count follows the input size, one file per
+    ``target_file_bytes`` of input, and never below the shuffle partition
+    count of the session.
+    """
     spark = df.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if files is None:
+        by_size = math.ceil(input_bytes(df) / target_file_bytes)
+        files = max(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (df.repartitionByRange(files, key)
        .sortWithinPartitions(key)
        .write.mode("errorifexists")

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from grainline.session import shared_dir
 
 _POSITION_BITS = 33
+# Rows per range partition when the partition count follows the row count.
+ROWS_PER_PARTITION = 2_000_000
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number",
@@ -34,7 +36,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number",
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(ceiling, max(1, -(-df.count() // ROWS_PER_PARTITION)))
+    n = partitions
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _POSITION_BITS)

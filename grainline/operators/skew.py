@@ -3,67 +3,83 @@
 One key may hold a large share of the fact (one product on a tenth of all
 order lines, one account with a large part of the ledger). A plain shuffle
 join sends all of those rows to one task. ``skew_join`` finds the hot keys
-with one partially-aggregated count, spreads the fact rows of hot keys over
-``salts`` buckets by a deterministic hash of the row, and replicates only the
-dimension rows of hot keys once per bucket. Cold keys join unchanged. The
-result equals the plain join, for inner and left joins alike.
+with one partially-aggregated count of the key column, spreads the fact rows
+of each hot key over as many buckets as it has partitions' worth of rows, by
+a deterministic hash of the row, and replicates only that key's dimension
+rows once per bucket. Cold keys join unchanged. The result equals the plain
+join, for inner and left joins alike.
 
-The hot-key list is bounded: a key is hot when it holds more than
-``1/max_hot`` of the rows, so at most ``max_hot`` keys reach the driver.
+Bounds: a key is hot when it holds more than one partition's share of the
+rows, so there are at most ``partitions`` hot keys, and the buckets of all hot
+keys add up to at most twice the partition count. The (key, buckets) table
+that is broadcast is therefore never larger than the partition count.
 Adaptive execution's skew-join splitting stays on as a second line.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "_salt"
+SPLITS = "_splits"
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int | None = None) -> list:
-    """Keys holding more than ``1/max_hot`` of the non-null rows of ``df``.
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict:
+    """{key: buckets} for keys holding more than 1/``partitions`` of the rows.
 
-    ``max_hot`` defaults to the shuffle partition count: a hot key is one
-    with more rows than a partition's fair share.
+    ``buckets`` is the key's row count in partitions' worth of rows, rounded
+    up. ``partitions`` defaults to the shuffle partition count.
     """
-    max_hot = max_hot or _partitions(df)
+    partitions = partitions or _partitions(df)
     keyed = df.select(key).where(F.col(key).isNotNull())
     total = keyed.count()
     if total == 0:
-        return []
-    threshold = total / max_hot
-    counts = keyed.groupBy(key).count().where(F.col("count") > threshold)
-    hot = [r[0] for r in counts.select(key).collect()]
-    assert len(hot) <= max_hot
-    return hot
+        return {}
+    share = total / partitions
+    counts = keyed.groupBy(key).count().where(F.col("count") > share).collect()
+    assert len(counts) <= partitions
+    return {r[0]: min(partitions, math.ceil(r[1] / share)) for r in counts}
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-              hot: list | None = None, salts: int | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys split over ``salts`` tasks.
+              hot: dict | Iterable | None = None, salts: int | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the rows of hot keys spread out.
 
     Pass ``hot`` computed with ``hot_keys`` on the stored table the fact
     derives from: counting one column of a scan is cheap, while counting a
-    derived DataFrame would run its whole plan again. Any list gives the same
-    result; the list only decides which keys are spread.
+    derived DataFrame would run its whole plan again. Any value gives the same
+    result; it only decides which keys are spread and how far. A plain list
+    of keys spreads each over ``salts`` buckets (default: partition count).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     if hot is None:
         hot = hot_keys(fact, key)
+    if not isinstance(hot, dict):
+        hot = {k: salts or _partitions(fact) for k in hot}
     if not hot:
         return fact.join(dim, key, how)
-    salts = salts or _partitions(fact)
-    is_hot = F.col(key).isin(hot)
+    spark = fact.sparkSession
+    key_type = fact.schema[key].dataType
+    splits = F.broadcast(spark.createDataFrame(
+        [(k, int(n)) for k, n in hot.items()],
+        T.StructType([T.StructField(key, key_type), T.StructField(SPLITS, T.LongType())])))
+    n = F.col(SPLITS)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn(
-        SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("long"))
-    replicas = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-    salted_dim = dim.withColumn(
-        SALT, F.explode(replicas.otherwise(F.array(F.lit(0).cast("long")))))
+    salted_fact = (fact.join(splits, key, "left")
+                   .withColumn(SALT, F.when(n.isNotNull(), F.pmod(row_hash, n)).otherwise(F.lit(0)))
+                   .drop(SPLITS))
+    replicas = F.when(n.isNotNull(), F.sequence(F.lit(0).cast("long"), n - 1))
+    salted_dim = (dim.join(splits, key, "left")
+                  .withColumn(SALT, F.explode(replicas.otherwise(F.array(F.lit(0).cast("long")))))
+                  .drop(SPLITS))
     return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)

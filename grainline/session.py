@@ -20,13 +20,29 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for inputs of many terabytes on a large cluster: many
+# initial shuffle partitions that adaptive execution coalesces to the advisory
+# size, larger scan splits, and RocksDB for streaming state (exact
+# deduplication keeps every distinct row) that outgrows executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "grainline", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the package defaults; ``conf`` overrides them."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Return a session with the package defaults, plus ``CLUSTER_CONF`` when
+    ``cluster`` is set; ``conf`` overrides both."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    profile = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in profile.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

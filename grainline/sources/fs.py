@@ -49,3 +49,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path``, a file or a folder."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())

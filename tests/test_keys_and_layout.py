@@ -42,25 +42,29 @@ def test_assign_event_ids(spark, sf001, tmp_path):
     assert sorted(again.collect()) == sorted(out.collect())
 
 
-def test_assign_event_ids_ignores_partitioning(spark, sf001, tmp_path):
+def test_assign_event_ids_ignores_partitioning(spark, sf001, tmp_path, monkeypatch):
+    from grainline.operators import numbering
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 9)
+    a = loading.assign_event_ids(spark, sf001, str(tmp_path / "a"))
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 10_000)
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        a = loading.assign_event_ids(spark, sf001, str(tmp_path / "a"))
+        b = loading.assign_event_ids(spark, sf001, str(tmp_path / "b"))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    b = loading.assign_event_ids(spark, sf001, str(tmp_path / "b"))
     assert sorted(a.collect()) == sorted(b.collect())
 
 
 def test_skew_join_equals_plain_join(spark, sf001):
     items = read_table(spark, sf001, "order_items").distinct()
     products = read_table(spark, sf001, "products").select("product_id", "product_name")
-    hot = hot_keys(items, "product_id", max_hot=20)
-    assert 1 in hot
+    hot = hot_keys(items, "product_id", partitions=20)
+    assert hot[1] >= 2 and sum(hot.values()) <= 2 * 20
     for how in ("inner", "left"):
-        salted = skew_join(items, products, "product_id", how, hot=hot, salts=7)
-        plain = items.join(products, "product_id", how)
-        assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
+        plain = sorted(items.join(products, "product_id", how).collect())
+        for spread in (hot, list(hot)):
+            salted = skew_join(items, products, "product_id", how, hot=spread, salts=7)
+            assert sorted(salted.select(*items.join(products, "product_id", how).columns).collect()) == plain
 
 
 def test_cluster_order_items_by_order(spark, sf001, tmp_path):
