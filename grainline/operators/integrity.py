@@ -63,18 +63,38 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
         F.col(column).cast("long").alias("orphan_value"), "n_rows")
 
 
+# Largest orphan-value set that is broadcast to flag child rows.
+BROADCAST_ORPHANS = 100_000
+
+
+def at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has no more than ``rows`` rows; reads at most rows+1."""
+    return df.limit(rows + 1).count() <= rows
+
+
 def orphan_row_count(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """One-row DataFrame ``n_orphans``: rows with at least one orphan foreign key."""
+    """One-row DataFrame ``n_orphans``: rows with at least one orphan foreign key.
+
+    With one foreign key this is the sum of the orphan values' row counts, and
+    no child row is joined. With several, a row with two orphan keys must
+    count once, so child rows are flagged: against a broadcast of the orphan
+    values when each set is proven small, else by a skew-safe join.
+    """
     fks = spec.foreign_keys
     if not fks:
         return child.sparkSession.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
+    orphans = [orphan_values(child, fk.column, parents[fk.parent], fk.parent_key) for fk in fks]
+    if len(fks) == 1:
+        return orphans[0].agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphans"))
     cols = [fk.column for fk in fks]
     flagged = child.groupBy(*cols).agg(F.count("*").alias("_n"))
     flags = []
-    for i, fk in enumerate(fks):
-        orphans = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key).select(
-            F.col("orphan_value").alias(fk.column), F.lit(True).alias(f"_o{i}"))
-        flagged = skew_join(flagged, orphans, fk.column, "left", hot=hot_keys(child, fk.column))
+    for i, (fk, values) in enumerate(zip(fks, orphans)):
+        marks = values.select(F.col("orphan_value").alias(fk.column), F.lit(True).alias(f"_o{i}"))
+        if at_most(marks, BROADCAST_ORPHANS):
+            flagged = flagged.join(F.broadcast(marks), fk.column, "left")
+        else:
+            flagged = skew_join(flagged, marks, fk.column, "left", hot=hot_keys(child, fk.column))
         flags.append(F.col(f"_o{i}").isNotNull())
     any_orphan = reduce(lambda a, b: a | b, flags)
     return flagged.agg(F.coalesce(F.sum(F.when(any_orphan, F.col("_n"))), F.lit(0))
