@@ -275,3 +275,45 @@ SELECT coalesce(d.account_id, c.account_id) AS account_id,
 FROM d FULL JOIN c ON d.account_id = c.account_id AND d.transaction_date = c.transaction_date
                   AND d.amount = c.amount AND d.k = c.k
 """
+
+
+def account_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening balance, credits, debits and closing balance per account and
+    calendar month, from distinct completed rows with a readable date.
+
+    Rows are summed per (account, month) first, so the running balance is a
+    window over one row per month of each account.
+    """
+    tx = completed(read_table(spark, source_dir, "bank_transactions"))
+    a = F.col("amount")
+    months = (tx.select("account_id", month_start(strict_date("transaction_date")).alias("month"), "amount")
+              .where(F.col("month").isNotNull())
+              .groupBy("account_id", "month")
+              .agg(F.count("*").alias("n_transactions"),
+                   money(F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0))).alias("credits"),
+                   money(F.coalesce(F.sum(F.when(a < 0, a)), F.lit(0))).alias("debits"),
+                   money_sum(a).alias("net")))
+    upto = Window.partitionBy("account_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    closing = money(F.sum("net").over(upto))
+    return (months.withColumn("closing_balance", closing)
+            .select("account_id", "month", money(F.col("closing_balance") - F.col("net")).alias("opening_balance"),
+                    "credits", "debits", "closing_balance", "n_transactions"))
+
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = f"""
+WITH m AS (
+  SELECT account_id, CAST(date_trunc('month', {date_sql('transaction_date')}) AS DATE) AS month,
+         CAST(count(*) AS BIGINT) AS n_transactions,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS {SQL_MONEY}) AS credits,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS {SQL_MONEY}) AS debits,
+         CAST(sum(amount) AS {SQL_MONEY}) AS net
+  FROM (SELECT DISTINCT * FROM bank_transactions WHERE status = 'completed')
+  WHERE {date_sql('transaction_date')} IS NOT NULL
+  GROUP BY 1, 2),
+  c AS (SELECT *, CAST(sum(net) OVER (PARTITION BY account_id ORDER BY month
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {SQL_MONEY}) AS closing_balance FROM m)
+SELECT account_id, month, CAST(closing_balance - net AS {SQL_MONEY}) AS opening_balance, credits, debits,
+       closing_balance, n_transactions
+FROM c
+"""

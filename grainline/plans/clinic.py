@@ -338,3 +338,32 @@ FROM appointments a JOIN patients p ON a.patient_id = p.patient_id
 JOIN practitioners r ON a.practitioner_id = r.practitioner_id
 GROUP BY 1, 2, 3, 4
 """
+
+
+def practitioner_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointments per practitioner and day, with the busiest hour of the day
+    (the earliest hour among equally busy ones). Unreadable schedules are left
+    out; every status counts. Appointments are counted per hour first, so even
+    the busiest desk reaches the final aggregate as 24 rows a day."""
+    ts = strict_minute("scheduled_at")
+    per_hour = (read_table(spark, source_dir, "appointments")
+                .select("practitioner_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+                .groupBy("practitioner_id", F.to_date("ts").alias("day"), F.hour("ts").alias("hour"))
+                .agg(F.count("*").alias("n")))
+    busiest = F.max(F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour")))
+    return (per_hour.groupBy("practitioner_id", "day")
+            .agg(F.sum("n").cast("long").alias("n_appointments"), busiest.alias("b"))
+            .select("practitioner_id", "day", "n_appointments",
+                    (-F.col("b.neg_hour")).cast("int").alias("busiest_hour"),
+                    F.col("b.n").alias("busiest_hour_appointments")))
+
+
+PRACTITIONER_DAILY_LOAD_SQL = f"""
+WITH h AS (SELECT practitioner_id, CAST(ts AS DATE) AS day, hour(ts) AS hour, count(*) AS n
+           FROM (SELECT practitioner_id, {minute_sql('scheduled_at')} AS ts FROM appointments)
+           WHERE ts IS NOT NULL GROUP BY 1, 2, 3)
+SELECT practitioner_id, day, CAST(sum(n) AS BIGINT) AS n_appointments,
+       CAST(arg_max(hour, (n, -hour)) AS INTEGER) AS busiest_hour,
+       CAST(max(n) AS BIGINT) AS busiest_hour_appointments
+FROM h GROUP BY 1, 2
+"""

@@ -511,3 +511,40 @@ SELECT * FROM (
   FROM ({CUSTOMER_REVENUE_SQL})
 ) WHERE rank BETWEEN 1 AND 10
 """
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by sign-up month and by month of a later (or earlier) order.
+
+    The cohort is the month of the customer's earliest readable sign-up date;
+    an order month counts each customer once, whatever the order's status.
+    Orders are reduced to distinct (customer, month) pairs before meeting the
+    customers, so a customer who orders very often adds one row per month.
+    """
+    customers = read_table(spark, source_dir, "customers")
+    cohorts = (customers.groupBy("customer_id")
+               .agg(month_start(F.min(strict_date("signup_date"))).alias("cohort_month"))
+               .where(F.col("cohort_month").isNotNull()))
+    active = (read_table(spark, source_dir, "shop_orders")
+              .select("customer_id", month_start(strict_date("order_date")).alias("order_month"))
+              .where(F.col("order_month").isNotNull()).distinct())
+    return (active.join(cohorts, "customer_id")
+            .groupBy("cohort_month", "order_month")
+            .agg(F.count("*").alias("n_customers"))
+            .select("cohort_month", "order_month",
+                    F.months_between("order_month", "cohort_month").cast("int").alias("months_since_signup"),
+                    "n_customers"))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', min({date_sql('signup_date')})) AS DATE) AS cohort_month
+           FROM customers GROUP BY customer_id),
+     a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {date_sql('order_date')}) AS DATE) AS order_month
+           FROM shop_orders)
+SELECT c.cohort_month, a.order_month,
+       CAST(date_diff('month', c.cohort_month, a.order_month) AS INTEGER) AS months_since_signup,
+       CAST(count(*) AS BIGINT) AS n_customers
+FROM a JOIN c ON a.customer_id = c.customer_id
+WHERE a.order_month IS NOT NULL AND c.cohort_month IS NOT NULL
+GROUP BY 1, 2
+"""

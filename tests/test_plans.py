@@ -14,7 +14,8 @@ JOBS = [
     shop.revenue_by_status, shop.monthly_revenue_by_channel, shop.top_customers_page,
     shop.days_to_first_order, shop.inactive_products_sold,
     bank.signed_amounts, bank.signed_amounts_by_account, bank.offsetting_transfers,
-    bank.daily_account_balances, bank.merchant_category_spend, bank.transactions_with_optional_merchant,
+    bank.daily_account_balances, bank.account_monthly_statement, shop.customer_cohorts,
+    clinic.practitioner_daily_load, bank.merchant_category_spend, bank.transactions_with_optional_merchant,
     clinic.appointment_latest_event, clinic.appointment_status_mismatches, clinic.practitioner_workload,
     clinic.patients_sorted_by_city, clinic.patient_practitioner_pairs, clinic.appointment_lead_times,
     checks.check_primary_keys, checks.check_foreign_keys, checks.null_profile, checks.row_differs_check,

@@ -39,6 +39,9 @@ CASES = [
     (bank.daily_account_balances, bank.DAILY_ACCOUNT_BALANCES_SQL),
     (bank.dormant_accounts, bank.DORMANT_ACCOUNTS_SQL),
     (bank.offsetting_transfers, bank.OFFSETTING_TRANSFERS_SQL),
+    (bank.account_monthly_statement, bank.ACCOUNT_MONTHLY_STATEMENT_SQL),
+    (shop.customer_cohorts, shop.CUSTOMER_COHORTS_SQL),
+    (clinic.practitioner_daily_load, clinic.PRACTITIONER_DAILY_LOAD_SQL),
     (clinic.appointment_latest_event, clinic.APPOINTMENT_LATEST_EVENT_SQL),
     (clinic.appointment_status_mismatches, clinic.APPOINTMENT_STATUS_MISMATCHES_SQL),
     (clinic.appointment_lead_times, clinic.APPOINTMENT_LEAD_TIMES_SQL),
