@@ -29,7 +29,7 @@ def write_bank(spark, folder, transactions=TRANSACTIONS):
     spec = DATASETS["bank"]
     for table, rows in (("accounts", ACCOUNTS), ("merchants", MERCHANTS),
                         ("bank_transactions", transactions)):
-        schema = spec.table(table).schema
+        schema = spec.table(table).extract_schema
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
 
 
