@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grainline.functions.dates import strict_minute
 from grainline.plans.clinic import APPOINTMENT_LATEST_EVENT_SQL, lifecycle_rank
 from grainline.session import scratch_path
-from grainline.streaming.common import (current_from_change_log, run_to_change_log,
+from grainline.streaming.common import (compact_change_log, current_from_change_log, run_to_change_log,
                                         stream_table, use_rocksdb)
 
 STATUS_COLUMNS = ["last_event_type", "last_event_time", "n_events"]
@@ -41,5 +41,10 @@ def streaming_appointment_status(spark: SparkSession, source_dir: str, sink: str
     return current_from_change_log(spark, sink, "appointment_id", STATUS_COLUMNS)
 
 
+
+def compact_appointment_status(spark: SparkSession, sink: str) -> str:
+    """Fold the sink's change log into a published snapshot."""
+    return compact_change_log(spark, sink, "appointment_id", STATUS_COLUMNS)
+
 # Once all input is processed the state equals the batch result.
 STREAMING_APPOINTMENT_STATUS_SQL = APPOINTMENT_LATEST_EVENT_SQL

@@ -1,11 +1,16 @@
 """Shared plumbing of the streaming jobs.
 
-Results are written by ``foreachBatch`` as an append-only change log: each
-micro-batch appends the new values of the keys it changed, tagged with its
-batch id. A batch replayed after a stop appends the same rows again, so the
+Results are written by ``foreachBatch`` as an append-only change log,
+partitioned by batch id: each micro-batch appends the new values of the keys
+it changed. A batch replayed after a stop appends the same rows again, so the
 current result, the latest row per key, never counts anything twice. State
 lives in the checkpoint under the sink, in RocksDB, so it may outgrow
 executor memory.
+
+``compact_change_log`` folds the log up to its last batch into a published
+snapshot; readers then take the newest snapshot plus only the batches after
+it, pruned by partition, so reading the current result does not grow with
+the length of the stream.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.datasets import TABLES
-from grainline.sources import fs
+from grainline.sources import fs, versioned
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,7 +53,8 @@ def run_to_change_log(aggregated: DataFrame, sink: str, name: str) -> None:
     changes = f"{sink}/changes"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(changes))
 
     query = (aggregated.writeStream.queryName(name).outputMode("update")
              .foreachBatch(append)
@@ -57,8 +63,45 @@ def run_to_change_log(aggregated: DataFrame, sink: str, name: str) -> None:
     query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[str | None, int]:
+    version = versioned.current_version(spark, sink, "snapshots")
+    if version is None:
+        return None, -1
+    return f"{version}/state", int(fs.read_text(spark, f"{version}/{versioned.MARKER}").split()[-1])
+
+
+def _log_since(spark: SparkSession, sink: str, key: str, columns: list[str]) -> DataFrame:
+    snapshot, upto = _latest_snapshot(spark, sink)
+    parts = []
+    if fs.exists(spark, f"{sink}/changes"):
+        parts.append(spark.read.parquet(f"{sink}/changes").where(F.col("batch_id") > upto)
+                     .select(key, *columns, "batch_id"))
+    if snapshot is not None:
+        parts.append(spark.read.parquet(snapshot).select(key, *columns, "batch_id"))
+    if not parts:
+        raise FileNotFoundError(f"{sink} holds no processed batch yet")
+    log = parts[0]
+    for other in parts[1:]:
+        log = log.unionByName(other)
+    return log
+
+
 def current_from_change_log(spark: SparkSession, sink: str, key: str, columns: list[str]) -> DataFrame:
-    """The latest value of every key in the change log."""
-    log = spark.read.parquet(f"{sink}/changes")
+    """The latest value of every key: newest snapshot plus later batches."""
+    log = _log_since(spark, sink, key, columns)
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
     return log.groupBy(key).agg(latest.alias("v")).select(key, *[F.col(f"v.{c}").alias(c) for c in columns])
+
+
+def compact_change_log(spark: SparkSession, sink: str, key: str, columns: list[str]) -> str:
+    """Write the current result with its batch ids as a new published
+    snapshot covering every batch so far; return the snapshot's folder."""
+    log = _log_since(spark, sink, key, columns)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns], F.col("batch_id")), F.col("batch_id"))
+    state = log.groupBy(key).agg(latest.alias("v")).select(
+        key, *[F.col(f"v.{c}").alias(c) for c in columns], F.col("v.batch_id").alias("batch_id"))
+    version = versioned.new_version(spark, sink, "snapshots")
+    versioned.write_table(state, version, "state")
+    versioned.publish(spark, version, f"upto {upto}")
+    return version

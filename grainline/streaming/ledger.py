@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grainline.plans.bank import SIGNED_AMOUNTS_BY_ACCOUNT_SQL, COMPLETED, signed_sums
 from grainline.session import scratch_path
-from grainline.streaming.common import (current_from_change_log, run_to_change_log,
+from grainline.streaming.common import (compact_change_log, current_from_change_log, run_to_change_log,
                                         stream_table, use_rocksdb)
 
 LEDGER_COLUMNS = ["net", "credits", "debits", "volume"]
@@ -35,5 +35,10 @@ def streaming_account_ledger(spark: SparkSession, source_dir: str, sink: str | N
     return current_from_change_log(spark, sink, "account_id", LEDGER_COLUMNS)
 
 
+
+def compact_account_ledger(spark: SparkSession, sink: str) -> str:
+    """Fold the sink's change log into a published snapshot."""
+    return compact_change_log(spark, sink, "account_id", LEDGER_COLUMNS)
+
 # Once all input is processed the state equals the batch result.
 STREAMING_ACCOUNT_LEDGER_SQL = SIGNED_AMOUNTS_BY_ACCOUNT_SQL

@@ -47,6 +47,24 @@ def test_status_stream_equals_batch(spark, tiny, tmp_path):
     assert_same_rows(final.collect(), [tuple(r) for r in want.collect()], "status")
 
 
+def test_compaction_keeps_the_result_and_the_stream_resumes(spark, tiny, tmp_path):
+    from grainline.streaming.ledger import compact_account_ledger
+    src = str(tmp_path / "src")
+    df = read_table(spark, tiny, "bank_transactions")
+    folder = os.path.join(src, "bank_transactions")
+    df.repartition(3).write.parquet(folder)
+    sink = str(tmp_path / "sink")
+    before = sorted(streaming_account_ledger(spark, src, sink).collect())
+    compact_account_ledger(spark, sink)
+    from grainline.streaming.common import current_from_change_log
+    from grainline.streaming.ledger import LEDGER_COLUMNS
+    assert sorted(current_from_change_log(spark, sink, "account_id", LEDGER_COLUMNS).collect()) == before
+    df.limit(100).coalesce(1).write.mode("append").parquet(folder)
+    final = streaming_account_ledger(spark, src, sink)
+    want = signed_amounts_by_account(spark, tiny)
+    assert_same_rows(final.collect(), [tuple(r) for r in want.collect()], "ledger")
+
+
 def test_stream_reads_a_single_file_table(spark, tiny, tmp_path):
     final = streaming_account_ledger(spark, tiny, str(tmp_path / "sink"))
     assert final.count() == signed_amounts_by_account(spark, tiny).count()
