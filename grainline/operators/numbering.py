@@ -53,3 +53,29 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number",
             .join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.lit(start) + F.col("_offset") + position).cast("long"))
             .drop("_mid", "_part", "_offset"))
+
+
+def fill_missing_keys(df: DataFrame, key: str, order: Sequence[Column],
+                      start_after: int | None = None) -> DataFrame:
+    """Give rows whose ``key`` is null the ids after the highest key in use.
+
+    ``start_after`` defaults to the largest non-null key of ``df`` (0 when
+    there is none). New ids follow ``order`` with no gaps; rows that had a key
+    keep it.
+    """
+    if start_after is None:
+        start_after = df.agg(F.max(key)).first()[0] or 0
+    columns = df.columns
+    numbered = number_rows(df.where(F.col(key).isNull()).drop(key), order, out=key,
+                           start=start_after + 1).select(*columns)
+    return df.where(F.col(key).isNotNull()).unionByName(numbered)
+
+
+def append_with_keys(existing: DataFrame, new: DataFrame, key: str,
+                     order: Sequence[Column]) -> DataFrame:
+    """``existing`` plus ``new`` rows numbered from ``max(existing.key) + 1``."""
+    top = existing.agg(F.max(key)).first()[0] or 0
+    columns = existing.columns
+    numbered = number_rows(new.drop(key) if key in new.columns else new, order, out=key,
+                           start=top + 1).select(*columns)
+    return existing.unionByName(numbered)

@@ -20,7 +20,7 @@ from grainline.datasets import DATASETS
 from grainline.model import DatasetSpec
 from grainline.operators import integrity
 from grainline.operators.layout import write_clustered
-from grainline.operators.numbering import number_rows
+from grainline.operators.numbering import fill_missing_keys
 from grainline.plans.bank import typed_transactions
 from grainline.plans.clinic import typed_appointments
 from grainline.plans.shop import typed_orders
@@ -166,14 +166,10 @@ def assign_event_ids(spark: SparkSession, source_dir: str, warehouse: str | None
     warehouse = warehouse or scratch_path(spark, "warehouse")
     current = versioned.read_current(spark, warehouse, "appointment_events", "appointment_events")
     events = current if current is not None else read_table(spark, source_dir, "appointment_events")
-    columns = events.columns
-    missing = events.where(F.col("event_id").isNull()).drop("event_id")
-    if current is not None and missing.limit(1).count() == 0:
+    if current is not None and events.where(F.col("event_id").isNull()).limit(1).count() == 0:
         return current
-    top = events.agg(F.max("event_id")).first()[0] or 0
     order = [F.col(c).asc_nulls_first() for c in EVENT_ID_ORDER]
-    numbered = number_rows(missing, order, out="event_id", start=top + 1).select(*columns)
-    filled = events.where(F.col("event_id").isNotNull()).unionByName(numbered)
+    filled = fill_missing_keys(events, "event_id", order)
     version = versioned.new_version(spark, warehouse, "appointment_events")
     written = versioned.write_table(filled, version, "appointment_events")
     versioned.publish(spark, version, "event ids assigned")

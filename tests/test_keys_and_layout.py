@@ -55,6 +55,18 @@ def test_assign_event_ids_ignores_partitioning(spark, sf001, tmp_path, monkeypat
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_append_with_keys_continues_after_the_highest_key(spark, tiny):
+    from grainline.operators.numbering import append_with_keys
+    existing = read_table(spark, tiny, "categories")
+    top = existing.agg(F.max("category_id")).first()[0]
+    # Two made-up categories arriving without ids.
+    new = spark.createDataFrame([("Zeta", None), ("Alpha", 1)], "category_name string, parent_category_id bigint")
+    out = append_with_keys(existing, new, "category_id", [F.col("category_name").asc()])
+    added = {r["category_name"]: r["category_id"] for r in out.where(F.col("category_id") > top).collect()}
+    assert added == {"Alpha": top + 1, "Zeta": top + 2}
+    assert out.count() == existing.count() + 2
+
+
 def test_skew_join_equals_plain_join(spark, sf001):
     items = read_table(spark, sf001, "order_items").distinct()
     products = read_table(spark, sf001, "products").select("product_id", "product_name")
