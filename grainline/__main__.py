@@ -1,13 +1,19 @@
-"""Command line: ``python -m grainline load --source DIR --warehouse DIR [--dataset NAME] [--cluster]``.
+"""Command line.
 
-Refreshes every dataset found under the source folder, or only the one named,
+``python -m grainline load --source DIR --warehouse DIR [--dataset NAME] [--cluster]``
+refreshes every dataset found under the source folder, or only the one named,
 prints each table's validation report, and exits with status 1 if any
 selected dataset was not published.
+
+``python -m grainline run shop.customer_revenue --source DIR --output DIR [--cluster]``
+runs one job of ``grainline.plans`` (``module.function``) over the source
+folder and writes its result as Parquet to a new output folder.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from grainline.datasets import DATASETS
@@ -23,7 +29,14 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--warehouse", required=True, help="folder holding the published versions")
     load.add_argument("--dataset", choices=sorted(DATASETS), help="refresh only this dataset")
     load.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
+    run = sub.add_parser("run", help="run one job and write its result as Parquet")
+    run.add_argument("job", help="module.function under grainline.plans, e.g. shop.customer_revenue")
+    run.add_argument("--source", required=True, help="folder holding the tables")
+    run.add_argument("--output", required=True, help="new folder for the result")
+    run.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
     args = parser.parse_args(argv)
+    if args.command == "run":
+        return run_job(args)
     spark = build_session("grainline-load", cluster=args.cluster)
     try:
         load_all_datasets(spark, args.source, args.warehouse, args.dataset,
@@ -37,5 +50,18 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_job(args) -> int:
+    module_name, _, function_name = args.job.partition(".")
+    module = importlib.import_module(f"grainline.plans.{module_name}")
+    job = getattr(module, function_name, None)
+    if not callable(job):
+        print(f"no job {args.job} in grainline.plans", file=sys.stderr)
+        return 2
+    spark = build_session(f"grainline-{function_name}", cluster=args.cluster)
+    job(spark, args.source).write.mode("errorifexists").parquet(args.output)
+    print(f"{args.job} written to {args.output}")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

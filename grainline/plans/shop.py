@@ -548,3 +548,42 @@ FROM a JOIN c ON a.customer_id = c.customer_id
 WHERE a.order_month IS NOT NULL AND c.cohort_month IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def first_and_last_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last dated order of each known customer, with its channel.
+
+    Orders whose date does not read are left out; ties on a date go to the
+    lower order id for the first order and the higher for the last. One
+    partially-combined aggregate per customer, so a customer with very many
+    orders never gathers them in one task.
+    """
+    known = read_table(spark, source_dir, "customers").select("customer_id").distinct()
+    orders = (order_heads(read_table(spark, source_dir, "shop_orders"), "customer_id", "order_date", "channel")
+              .select("customer_id", "order_id", "channel", strict_date("order_date").alias("d"))
+              .where(F.col("d").isNotNull()))
+    first = F.min(F.struct("d", "order_id", "channel"))
+    last = F.max(F.struct("d", "order_id", "channel"))
+    per = orders.groupBy("customer_id").agg(F.count("*").alias("n_dated_orders"),
+                                            first.alias("f"), last.alias("l"))
+    return per.join(known, "customer_id", "left_semi").select(
+        "customer_id", "n_dated_orders",
+        F.col("f.d").alias("first_order_date"), F.col("f.order_id").alias("first_order_id"),
+        F.col("f.channel").alias("first_channel"),
+        F.col("l.d").alias("last_order_date"), F.col("l.order_id").alias("last_order_id"),
+        F.col("l.channel").alias("last_channel"))
+
+
+FIRST_AND_LAST_ORDERS_SQL = f"""
+WITH o AS (SELECT customer_id, order_id, channel, {date_sql('order_date')} AS d
+           FROM (SELECT DISTINCT order_id, customer_id, order_date, channel FROM shop_orders)
+           WHERE {date_sql('order_date')} IS NOT NULL)
+SELECT customer_id, n_dated_orders, f.d AS first_order_date, f.order_id AS first_order_id,
+       f.channel AS first_channel, l.d AS last_order_date, l.order_id AS last_order_id,
+       l.channel AS last_channel
+FROM (SELECT customer_id, CAST(count(*) AS BIGINT) AS n_dated_orders,
+             min(struct_pack(d := d, order_id := order_id, channel := channel)) AS f,
+             max(struct_pack(d := d, order_id := order_id, channel := channel)) AS l
+      FROM o WHERE customer_id IN (SELECT customer_id FROM customers)
+      GROUP BY customer_id)
+"""

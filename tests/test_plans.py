@@ -12,7 +12,7 @@ JOBS = [
     shop.shop_fanout_audit, shop.price_drift_lines, shop.catalogue_revenue_error,
     shop.revenue_by_root_category, shop.products_by_name, shop.products_never_ordered,
     shop.revenue_by_status, shop.monthly_revenue_by_channel, shop.top_customers_page,
-    shop.days_to_first_order, shop.inactive_products_sold,
+    shop.days_to_first_order, shop.inactive_products_sold, shop.first_and_last_orders,
     bank.signed_amounts, bank.signed_amounts_by_account, bank.offsetting_transfers,
     bank.daily_account_balances, bank.account_monthly_statement, shop.customer_cohorts,
     clinic.practitioner_daily_load, bank.merchant_category_spend, bank.transactions_with_optional_merchant,

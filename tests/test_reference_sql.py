@@ -41,6 +41,7 @@ CASES = [
     (bank.offsetting_transfers, bank.OFFSETTING_TRANSFERS_SQL),
     (bank.account_monthly_statement, bank.ACCOUNT_MONTHLY_STATEMENT_SQL),
     (shop.customer_cohorts, shop.CUSTOMER_COHORTS_SQL),
+    (shop.first_and_last_orders, shop.FIRST_AND_LAST_ORDERS_SQL),
     (clinic.practitioner_daily_load, clinic.PRACTITIONER_DAILY_LOAD_SQL),
     (clinic.appointment_latest_event, clinic.APPOINTMENT_LATEST_EVENT_SQL),
     (clinic.appointment_status_mismatches, clinic.APPOINTMENT_STATUS_MISMATCHES_SQL),
