@@ -1,4 +1,4 @@
-"""SQL fragments for the DuckDB reference queries that accompany the jobs.
+"""SQL fragments for the DuckDB statements that state what each job returns.
 
 They restate, in another engine, the strict readings of ``grainline.functions``:
 only the declared text shape with a real calendar date (and a time from 00:00

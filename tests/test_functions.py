@@ -1,5 +1,5 @@
 """Strict text-date readers, ASCII folding and money rounding, in Spark and in
-the DuckDB fragments the reference statements use."""
+the DuckDB fragments of the SQL statements beside the jobs."""
 
 import datetime as dt
 from decimal import Decimal as D
