@@ -56,3 +56,13 @@ def test_lines_cross_the_network_once_for_order_totals(spark, tiny):
     scans = plan.count("order_items.parquet")
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert scans == 1 and exchanges.count("order_id") == 2 and len(exchanges) == 2, plan
+
+
+def test_hot_products_are_salted_when_partitions_are_many(spark, sf001):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        plan = physical_plan(shop.price_drift_lines(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "_salt" in plan and "_splits" in plan
+    assert re.search(r"Generate explode\(CASE WHEN isnotnull\(_splits", plan)
