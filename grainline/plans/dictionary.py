@@ -1,9 +1,12 @@
 """The data dictionary: grain and meaning of tables, columns and typed views,
-stored as catalog comments and read back from the catalog as a table."""
+stored as catalog comments and read back from the catalog as a table, with
+the row count of every table and the null count of every column measured on
+the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.datasets import DATASETS
@@ -58,7 +61,9 @@ def register_catalog(spark: SparkSession, source_dir: str, location: str | None
 
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the catalog, then list every table, view and column with its
-    comment as stored in the catalog."""
+    comment as stored in the catalog, its rows (tables and their columns) and
+    its nulls (columns of tables)."""
+    from grainline.plans.checks import null_profile
     register_catalog(spark, source_dir)
     rows = []
     for name in DATASETS:
@@ -72,4 +77,12 @@ def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
             rows.append((name, kind, table.name, None, None, comment))
             for col in spark.catalog.listColumns(f"{name}.{table.name}"):
                 rows.append((name, "column", table.name, col.name, col.dataType, col.description))
-    return spark.createDataFrame(rows, _SCHEMA)
+    described = spark.createDataFrame(rows, _SCHEMA)
+    measured = null_profile(spark, source_dir).select(
+        F.col("table_name").alias("object_name"), F.col("column_name"), "n_rows", "n_null")
+    per_table = measured.groupBy("object_name").agg(F.max("n_rows").alias("table_rows"))
+    return (described.join(measured, ["object_name", "column_name"], "left")
+            .join(per_table, "object_name", "left")
+            .select(*_SCHEMA.fieldNames(),
+                    F.when(F.col("object_type") != "view", F.col("table_rows")).alias("n_rows"),
+                    "n_null"))

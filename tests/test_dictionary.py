@@ -11,3 +11,9 @@ def test_dictionary_lists_every_table_column_and_view(spark, tiny):
     cols = {(r["object_name"], r["column_name"]): r["comment"] for r in rows if r["object_type"] == "column"}
     assert cols[("order_items", "unit_price")].startswith("price billed")
     assert all(r["comment"] for r in rows if r["object_type"] in ("table", "view"))
+    sizes = {r["object_name"]: r["n_rows"] for r in rows if r["object_type"] == "table"}
+    assert sizes["order_items"] == spark.read.parquet(f"{tiny}/order_items.parquet").count()
+    nulls = {(r["object_name"], r["column_name"]): r["n_null"] for r in rows if r["object_type"] == "column"}
+    assert nulls[("order_items", "order_id")] == 0
+    assert nulls[("customers", "email")] == spark.read.parquet(f"{tiny}/customers.parquet").where(
+        "email IS NULL").count()
