@@ -67,31 +67,39 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
 BROADCAST_ORPHANS = 100_000
 
 
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; reads at most rows+1."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def orphan_row_count(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """One-row DataFrame ``n_orphans``: rows with at least one orphan foreign key.
 
-    With one foreign key this is the sum of the orphan values' row counts, and
-    no child row is joined. With several, a row with two orphan keys must
+    Each foreign key's orphan values are computed once, with their row counts.
+    When at most one key has orphans, the answer is the sum of those counts
+    and no child row is joined. Otherwise a row with two orphan keys must
     count once, so child rows are flagged: against a broadcast of the orphan
-    values when each set is proven small, else by a skew-safe join.
+    values when a set is proven to hold at most ``BROADCAST_ORPHANS`` rows
+    (read with a bounded limit), else by a skew-safe join.
     """
+    spark = child.sparkSession
     fks = spec.foreign_keys
+    zero = spark.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
     if not fks:
-        return child.sparkSession.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
-    orphans = [orphan_values(child, fk.column, parents[fk.parent], fk.parent_key) for fk in fks]
-    if len(fks) == 1:
-        return orphans[0].agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphans"))
-    cols = [fk.column for fk in fks]
+        return zero
+    orphans = []
+    for fk in fks:
+        values = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key)
+        rows = values.limit(BROADCAST_ORPHANS + 1).collect()
+        small = len(rows) <= BROADCAST_ORPHANS
+        orphans.append((fk, spark.createDataFrame(rows, values.schema) if small else values, small,
+                        len(rows) > 0))
+    present = [o for o in orphans if o[3]]
+    if not present:
+        return zero
+    if len(present) == 1:
+        return present[0][1].agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphans"))
+    cols = [fk.column for fk, *_ in present]
     flagged = child.groupBy(*cols).agg(F.count("*").alias("_n"))
     flags = []
-    for i, (fk, values) in enumerate(zip(fks, orphans)):
+    for i, (fk, values, small, _) in enumerate(present):
         marks = values.select(F.col("orphan_value").alias(fk.column), F.lit(True).alias(f"_o{i}"))
-        if at_most(marks, BROADCAST_ORPHANS):
+        if small:
             flagged = flagged.join(F.broadcast(marks), fk.column, "left")
         else:
             flagged = skew_join(flagged, marks, fk.column, "left", hot=hot_keys(child, fk.column))
