@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grainline.functions.dates import is_bad_text_date
 from grainline.model import TableSpec
@@ -32,25 +33,72 @@ def side_by_side(rows: dict[str, DataFrame]) -> DataFrame:
     return labelled.agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in rows])
 
 
-def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """(key_value, n_rows, n_versions) for null keys and keys held twice.
+# Largest set of violating keys broadcast to select their rows.
+BROADCAST_KEYS = 100_000
+
+
+def violating_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """(key, n_rows) for null keys and keys held by several rows.
+
+    Only the key column is shuffled, combined map-side.
+    """
+    key = spec.key
+    return (df.groupBy(key).agg(F.count("*").alias("n_rows"))
+            .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
+
+
+def key_versions(df: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
+    """(key_value, n_rows, n_versions) for the violating ``keys`` (key, n_rows).
 
-    Only the key column is shuffled to find the violating keys, combined
-    map-side. Whole rows are grouped only for those keys, spread by all
-    columns, so neither repeated rows nor a hot key meet in one task
-    unreduced.
+    Whole rows are grouped only for those keys, spread by all columns, so
+    neither repeated rows nor a hot key meet in one task unreduced.
     """
     key = spec.key
-    per_key = (df.groupBy(key).agg(F.count("*").alias("n_rows"))
-               .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
-    suspects = df.join(per_key.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    suspects = df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_semi")
     versions = (suspects.unionByName(df.where(F.col(key).isNull()))
                 .groupBy(*df.columns).count()
                 .groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("n_versions")))
-    return per_key.join(versions, F.col(key).eqNullSafe(F.col("_k"))).select(
+    return keys.join(versions, F.col(key).eqNullSafe(F.col("_k"))).select(
         F.col(key).cast("long").alias("key_value"), "n_rows", "n_versions")
 
 
+def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """(key_value, n_rows, n_versions) for null keys and keys held twice."""
+    return key_versions(df, spec, violating_keys(df, spec))
+
+
+def key_violations_of(tables: dict[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
+    """(table_name, key_value, n_rows, n_versions) over many tables.
+
+    The violating keys of all tables are found in one job and read with a
+    bounded limit. Only tables that have any get the second, whole-row pass,
+    and at most ``BROADCAST_KEYS`` keys are broadcast to select their rows;
+    beyond that the plan stays fully distributed.
+    """
+    spark = next(iter(tables.values()))[0].sparkSession
+    found = union_all([
+        violating_keys(df, spec).select(F.lit(name).alias("table_name"),
+                                        F.col(spec.key).cast("long").alias("key_value"), "n_rows")
+        for name, (df, spec) in tables.items()])
+    rows = found.limit(BROADCAST_KEYS + 1).collect()
+    frames = []
+    for name, (df, spec) in tables.items():
+        if len(rows) > BROADCAST_KEYS:
+            keys = violating_keys(df, spec)
+        else:
+            mine = [(r["key_value"], r["n_rows"]) for r in rows if r["table_name"] == name]
+            if not mine:
+                continue
+            schema = T.StructType([T.StructField(spec.key, df.schema[spec.key].dataType),
+                                   T.StructField("n_rows", T.LongType())])
+            keys = F.broadcast(spark.createDataFrame(mine, schema))
+        frames.append(key_versions(df, spec, keys).select(F.lit(name).alias("table_name"), "*"))
+    if not frames:
+        return spark.createDataFrame(
+            [], "table_name string, key_value bigint, n_rows bigint, n_versions bigint")
+    return union_all(frames)
+
+
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """(orphan_value, n_rows): non-null child values absent from the parent.
 

@@ -33,10 +33,7 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated first-column keys of every table, with versions."""
     tables = _tables(spark, source_dir)
-    return integrity.union_all([
-        integrity.key_violations(tables[s.name], s).select(
-            F.lit(s.name).alias("table_name"), "key_value", "n_rows", "n_versions")
-        for s in all_tables()])
+    return integrity.key_violations_of({s.name: (tables[s.name], s) for s in all_tables()})
 
 
 def _pk_sql(spec) -> str:
