@@ -92,3 +92,16 @@ def test_cluster_order_items_by_order(spark, sf001, tmp_path):
         assert ids == sorted(ids)
         for i in set(ids):
             assert seen.setdefault(i, f) == f
+
+
+def test_rerun_after_a_stop_assigns_the_same_ids(spark, sf001, tmp_path):
+    from grainline.sources import versioned
+    fresh = loading.assign_event_ids(spark, sf001, str(tmp_path / "fresh"))
+    stopped = tmp_path / "stopped"
+    # A run stopped before publishing leaves a version folder with part of a table and no marker.
+    half = versioned.new_version(spark, str(stopped), "appointment_events")
+    read_table(spark, sf001, "appointment_events").limit(10).write.parquet(f"{half}/appointment_events")
+    assert versioned.current_version(spark, str(stopped), "appointment_events") is None
+    rerun = loading.assign_event_ids(spark, sf001, str(stopped))
+    assert versioned.current_version(spark, str(stopped), "appointment_events") != half
+    assert sorted(rerun.collect()) == sorted(fresh.collect())

@@ -91,3 +91,17 @@ def test_load_all_discovers_folders_and_isolates_failures(spark, sf001, tmp_path
     with pytest.raises(loading.LoadFailed):
         loading.load_all_datasets(spark, sf001, str(tmp_path / "wh2"), dataset="clinic",
                                   raise_on_failure=True)
+
+
+def test_stopped_reload_is_never_current(spark, tmp_path):
+    src, wh = str(tmp_path / "src"), str(tmp_path / "wh")
+    write_bank(spark, src)
+    loading.reload_bank_dataset(spark, src, wh)
+    first = versioned.current_version(spark, wh, "bank")
+    # A later run stopped after writing one table: its folder has no marker.
+    half = versioned.new_version(spark, wh, "bank")
+    spark.read.parquet(f"{first}/accounts").write.parquet(f"{half}/accounts")
+    assert versioned.current_version(spark, wh, "bank") == first
+    loading.reload_bank_dataset(spark, src, wh)
+    latest = versioned.current_version(spark, wh, "bank")
+    assert latest not in (first, half)
