@@ -192,14 +192,17 @@ GROUP BY 1, 2
 def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-of-day running balance of each account from completed rows.
 
-    Rows are first summed per (account, day); the running sum then orders
-    only one row per day of each account, so even the busiest account's
-    window holds a few thousand rows at most.
+    Rows are deduplicated and summed while partitioned by (account, date
+    text), one shuffle in which a busy account is spread over its days; a
+    valid text names exactly one day, so grouping by the text is grouping by
+    the day. The running sum then orders one row per day of each account, so
+    even the busiest account's window holds a few thousand rows at most.
     """
-    tx = completed(read_table(spark, source_dir, "bank_transactions"))
-    days = (tx.select("account_id", strict_date("transaction_date").alias("day"), "amount")
-            .where(F.col("day").isNotNull())
-            .groupBy("account_id", "day").agg(money_sum(F.col("amount")).alias("day_net")))
+    tx = read_table(spark, source_dir, "bank_transactions").where(F.col("status") == COMPLETED)
+    days = (distinct_rows(tx, ["account_id", "transaction_date"])
+            .where(strict_date("transaction_date").isNotNull())
+            .groupBy("account_id", "transaction_date").agg(money_sum(F.col("amount")).alias("day_net"))
+            .select("account_id", strict_date("transaction_date").alias("day"), "day_net"))
     upto = Window.partitionBy("account_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("balance", money(F.sum("day_net").over(upto)))
@@ -240,20 +243,23 @@ def transfer_pairs(tx: DataFrame) -> DataFrame:
     Legs are grouped by (account, date text, absolute amount); within a group
     debit and credit legs are each ranked by transaction id and the k-th
     debit pairs with the k-th credit, so repeated equal transfers pair one to
-    one. A full outer join on the rank keeps unpaired legs of either sign.
-    Groups are as small as the transfers of one account, day and amount.
+    one, and a leg with no k-th partner stays unpaired. One hash partitioning
+    on (account, date) serves the deduplication, the rank and the pairing
+    aggregate, so the ledger is shuffled once; a busy account is spread over
+    its days.
     """
-    legs = (distinct_rows(tx.where((F.col("transaction_type") == "transfer") & (F.col("amount") != 0)))
+    legs = (distinct_rows(tx.where((F.col("transaction_type") == "transfer") & (F.col("amount") != 0)),
+                          ["account_id", "transaction_date"])
             .select("account_id", "transaction_date", F.abs("amount").alias("size"),
                     (F.col("amount") < 0).alias("is_debit"), "transaction_id"))
     group = ["account_id", "transaction_date", "size"]
     rank = F.row_number().over(Window.partitionBy(*group, "is_debit").orderBy("transaction_id"))
     ranked = legs.withColumn("k", rank)
-    debits = ranked.where("is_debit").select(*group, "k", F.col("transaction_id").alias("debit_id"))
-    credits = ranked.where(~F.col("is_debit")).select(
-        *group, "k", F.col("transaction_id").alias("credit_id"))
-    return debits.join(credits, [*group, "k"], "full").select(
-        "account_id", "transaction_date", F.col("size").alias("amount"), "debit_id", "credit_id")
+    leg_id = F.col("transaction_id")
+    return (ranked.groupBy(*group, "k")
+            .agg(F.max(F.when(F.col("is_debit"), leg_id)).alias("debit_id"),
+                 F.max(F.when(~F.col("is_debit"), leg_id)).alias("credit_id"))
+            .select("account_id", "transaction_date", F.col("size").alias("amount"), "debit_id", "credit_id"))
 
 
 def offsetting_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
