@@ -501,7 +501,8 @@ def top_customers_page(spark: SparkSession, source_dir: str, n: int = 10,
         ranked = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
     else:
         ranked = number_rows(revenue, order, out="rank")
-    return ranked.where(F.col("rank") > offset).select("rank", "customer_id", "revenue")
+    page = (F.col("rank") > offset) & (F.col("rank") <= offset + n)
+    return ranked.where(page).select("rank", "customer_id", "revenue")
 
 
 TOP_CUSTOMERS_PAGE_SQL = f"""

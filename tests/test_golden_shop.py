@@ -123,3 +123,11 @@ def test_dependency_and_split(spark, src, tmp_path):
     assert ("product_id -> unit_price", 1, 2) in bad
     out = modelling.normalize_order_lines_3nf(spark, src, target=str(tmp_path)).collect()
     assert all(r["lossless"] for r in out)
+
+
+def test_deep_pages_use_the_distributed_ranking(spark, sf001, monkeypatch):
+    shallow = shop.top_customers_page(spark, sf001, n=25, offset=40).collect()
+    monkeypatch.setattr(shop, "TOP_K_PAGE_LIMIT", 10)
+    deep = shop.top_customers_page(spark, sf001, n=25, offset=40).collect()
+    assert sorted(map(tuple, deep)) == sorted(map(tuple, shallow))
+    assert [r["rank"] for r in sorted(deep, key=lambda r: r["rank"])] == list(range(41, 66))
