@@ -1,12 +1,15 @@
 """Exact repeated rows counted once.
 
-``distinct_rows(df, cluster_by=[k])`` hash-partitions on ``k`` before the
-distinct: a partitioning on a subset of the columns satisfies the distinct's
-clustering, so the distinct runs without a second exchange and a following
-join or aggregate on ``k`` reuses the same partitioning. Use it only for keys
-that are not skewed (order ids, appointment ids); for skewed keys a plain
-``distinct()`` spreads rows by all columns and the later aggregate combines
-map-side.
+A plain ``distinct_rows(df)`` combines map-side, so a large group of copies
+collapses before the shuffle, and it spreads rows by all their columns, so
+no key can concentrate them in one task; an aggregate on a key that follows
+combines map-side as well. This is the default everywhere.
+
+``distinct_rows(df, cluster_by=[k])`` hash-partitions on ``k`` first: the
+distinct then needs no exchange of its own and a join on ``k`` reuses the
+partitioning, but copies travel whole and every row of a key meets in one
+task. Use it only where ``k`` is promised unique up to a few copies, such as
+an order header's id.
 """
 
 from __future__ import annotations

@@ -192,14 +192,14 @@ GROUP BY 1, 2
 def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-of-day running balance of each account from completed rows.
 
-    Rows are deduplicated and summed while partitioned by (account, date
-    text), one shuffle in which a busy account is spread over its days; a
-    valid text names exactly one day, so grouping by the text is grouping by
-    the day. The running sum then orders one row per day of each account, so
-    even the busiest account's window holds a few thousand rows at most.
+    Rows are deduplicated (copies collapse map-side) and summed per (account,
+    date text), combined map-side; a valid text names exactly one day, so
+    grouping by the text is grouping by the day. The running sum then orders
+    one row per day of each account, so even the busiest account's window
+    holds a few thousand rows at most.
     """
     tx = read_table(spark, source_dir, "bank_transactions").where(F.col("status") == COMPLETED)
-    days = (distinct_rows(tx, ["account_id", "transaction_date"])
+    days = (distinct_rows(tx)
             .where(strict_date("transaction_date").isNotNull())
             .groupBy("account_id", "transaction_date").agg(money_sum(F.col("amount")).alias("day_net"))
             .select("account_id", strict_date("transaction_date").alias("day"), "day_net"))
@@ -243,16 +243,16 @@ def transfer_pairs(tx: DataFrame) -> DataFrame:
     Legs are grouped by (account, date text, absolute amount); within a group
     debit and credit legs are each ranked by transaction id and the k-th
     debit pairs with the k-th credit, so repeated equal transfers pair one to
-    one, and a leg with no k-th partner stays unpaired. One hash partitioning
-    on (account, date) serves the deduplication, the rank and the pairing
-    aggregate, so the ledger is shuffled once; a busy account is spread over
-    its days.
+    one, and a leg with no k-th partner stays unpaired. Legs are deduplicated
+    with copies collapsing map-side, then partitioned once by (account, date,
+    amount), which serves both the rank and the pairing aggregate; a busy
+    account is spread over its days and amounts.
     """
-    legs = (distinct_rows(tx.where((F.col("transaction_type") == "transfer") & (F.col("amount") != 0)),
-                          ["account_id", "transaction_date"])
-            .select("account_id", "transaction_date", F.abs("amount").alias("size"),
-                    (F.col("amount") < 0).alias("is_debit"), "transaction_id"))
     group = ["account_id", "transaction_date", "size"]
+    legs = (distinct_rows(tx.where((F.col("transaction_type") == "transfer") & (F.col("amount") != 0)))
+            .select("account_id", "transaction_date", F.abs("amount").alias("size"),
+                    (F.col("amount") < 0).alias("is_debit"), "transaction_id")
+            .repartition(*group))
     rank = F.row_number().over(Window.partitionBy(*group, "is_debit").orderBy("transaction_id"))
     ranked = legs.withColumn("k", rank)
     leg_id = F.col("transaction_id")

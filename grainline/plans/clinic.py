@@ -42,7 +42,7 @@ def latest_events(events: DataFrame) -> DataFrame:
     """(appointment_id, last_event_type, last_event_time, n_events) over the
     distinct events whose time reads; unknown types sort after the lifecycle
     in byte order."""
-    readable = (distinct_rows(events, ["appointment_id"])
+    readable = (distinct_rows(events)
                 .withColumn("t", strict_minute("event_time"))
                 .where(F.col("t").isNotNull()))
     last = F.max(F.struct(F.col("t"), lifecycle_rank(F.col("event_type")).alias("r"),

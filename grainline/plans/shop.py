@@ -3,9 +3,10 @@ tree, typed orders and price drift.
 
 Revenue is always taken from the order lines at the billed price, over orders
 of every status, with exact repeated rows counted once. Line data is
-deduplicated and partitioned by ``order_id`` in a single exchange, aggregated
-to order grain on the spot and joined to orders partitioned the same way, so
-the large table crosses the network once.
+deduplicated with copies collapsing map-side and spread by all columns, then
+aggregated to order grain with map-side combining, so whole lines cross the
+network once and no order or product, however large, meets in one task
+unreduced; only one row per order meets the order headers.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ TOP_K_PAGE_LIMIT = 100_000
 # --- building blocks -------------------------------------------------------
 
 def lines_per_order(items: DataFrame) -> DataFrame:
-    """Distinct order lines at order grain: (order_id, n_lines, amount)."""
-    return (distinct_rows(items, ["order_id"]).groupBy("order_id")
+    """Distinct order lines at order grain: (order_id, n_lines, amount).
+
+    Copies collapse and an order with a very large number of lines is
+    combined map-side before its rows meet.
+    """
+    return (distinct_rows(items).groupBy("order_id")
             .agg(F.count("*").alias("n_lines"), F.sum(line_amount()).alias("amount")))
 
 

@@ -47,15 +47,19 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint>" in plan
 
 
-def test_lines_cross_the_network_once_for_order_totals(spark, tiny):
+def test_lines_cross_the_network_whole_once_for_order_totals(spark, tiny):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = physical_plan(shop.order_totals(spark, tiny))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    scans = plan.count("order_items.parquet")
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    assert scans == 1 and exchanges.count("order_id") == 2 and len(exchanges) == 2, plan
+    assert plan.count("order_items.parquet") == 1
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)
+    keys = [re.sub(r"#\d+L?", "", e) for e in exchanges]
+    # whole lines once (deduplicated map-side first), then partial sums and orders by order_id
+    assert sum(k.count(",") == 4 for k in keys) == 1, keys
+    assert keys.count("order_id") == 2 and len(keys) == 3, keys
+    assert re.search(r"HashAggregate\(keys=\[order_id[^\]]*\], functions=\[partial_", plan)
 
 
 def test_hot_products_are_salted_when_partitions_are_many(spark, sf001):
