@@ -68,3 +68,18 @@ def test_compaction_keeps_the_result_and_the_stream_resumes(spark, tiny, tmp_pat
 def test_stream_reads_a_single_file_table(spark, tiny, tmp_path):
     final = streaming_account_ledger(spark, tiny, str(tmp_path / "sink"))
     assert final.count() == signed_amounts_by_account(spark, tiny).count()
+
+
+def test_status_compaction_with_several_files_per_batch(spark, tiny, tmp_path):
+    from grainline.streaming.appointment_status import compact_appointment_status
+    src = str(tmp_path / "src")
+    df = read_table(spark, tiny, "appointment_events")
+    folder = os.path.join(src, "appointment_events")
+    df.repartition(4).write.parquet(folder)
+    sink = str(tmp_path / "sink")
+    streaming_appointment_status(spark, src, sink, files_per_batch=2)
+    compact_appointment_status(spark, sink)
+    df.orderBy(F.desc("event_time")).limit(250).repartition(2).write.mode("append").parquet(folder)
+    final = streaming_appointment_status(spark, src, sink, files_per_batch=2)
+    want = appointment_latest_event(spark, tiny)
+    assert_same_rows(final.collect(), [tuple(r) for r in want.collect()], "status")
