@@ -45,3 +45,10 @@ def test_the_hot_product_and_order_are_detected(spark, hot_src):
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_skewed_jobs_match_sql(spark, hot_src, job, sql):
     assert_same_rows(job(spark, hot_src).collect(), duck(hot_src).sql(sql).fetchall(), job.__name__)
+
+
+def test_split_of_skewed_lines_is_lossless(spark, hot_src, tmp_path):
+    out = modelling.normalize_order_lines_3nf(spark, hot_src, target=str(tmp_path)).collect()
+    got = {r["table_name"]: (r["n_rows"], r["lossless"]) for r in out}
+    want = duck(hot_src).sql(modelling.NORMALIZE_ORDER_LINES_3NF_SQL).fetchall()
+    assert got == {t: (n, ok) for t, n, ok in want}
