@@ -9,8 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainline.llm.text import utf8
-from grainline.session import scratch_path
+from grainline.llm.text import utf8, written
 
 # At most this many labelled documents are learned from, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
@@ -31,7 +30,6 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str,
 
     Near copies count once, or a text copied often would pass for a pattern. Rows
     of ``labels`` without an id or a label are left out."""
-    spark = docs.sparkSession
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .select("doc_id", F.col(label).cast("double").alias("label"), F.xxhash64("doc_id").alias("order"))
               .dropDuplicates(["doc_id"]).orderBy("order", "doc_id").limit(max_examples))
@@ -42,8 +40,6 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str,
             sketches = pa.array([_sketch(text) for text in utf8(batch.column(2))], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sketches], [*batch.schema.names, "sketch"])
 
-    path = scratch_path(spark, "examples")
-    (texts.select("label", "order", "text")
-     .mapInArrow(sketched, "label double, order long, text string, sketch long")
-     .dropDuplicates(["sketch", "label"]).drop("sketch").write.parquet(path))
-    return spark.read.parquet(path)
+    return written(texts.select("label", "order", "text")
+                   .mapInArrow(sketched, "label double, order long, text string, sketch long")
+                   .dropDuplicates(["sketch", "label"]).drop("sketch"), "examples")

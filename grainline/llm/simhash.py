@@ -10,13 +10,14 @@ a variant. The third bit is met by leaving out one quarter of the fingerprint,
 each quarter in turn: in at least one of the four, no more than two of the
 differing bits remain. That makes 196 variants, of 48 bits each.
 
-Fingerprints are shuffled by variant. Where few meet in one, all their pairs are
-verified. Where many meet (thousands of slightly edited copies), pairs would
-grow with the square of the group. The fingerprints found there emit their
-whole ball instead: all variants with up to two flipped bits of all 64. Any
-two that meet in such a variant, one of them at distance 1 at most, are within
-3 bits for certain. A star around one member then links them all without a
-list of pairs. Both ways are exact, so no link is lost.
+Fingerprints are shuffled by variant, and those that meet in one are verified.
+Up to 1,024 of them are compared with each other in one go, and only one link
+per fingerprint comes out, to the smallest it is connected with. Where more
+meet, comparing would grow with the square of the group. The fingerprints found
+there emit their whole ball instead: all variants with up to two flipped bits of
+all 64. Any two that meet in such a variant, one of them at distance 1 at most,
+are within 3 bits for certain, so a star around one member links them all. Both
+ways are exact, and neither lists the pairs of a group.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from grainline.llm.components import components
-from grainline.llm.text import read_table, utf8
+from grainline.llm.text import read_table, utf8, written
 from grainline.session import shared_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-# Up to this many fingerprints in one variant are compared pair by pair.
-PAIRWISE_GROUP = 8
+# Up to this many fingerprints in one variant are compared with each other.
+COMPARED_AT_ONCE = 1_024
 _QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
 _VOTES_AT_ONCE = 65_536
 
@@ -89,33 +90,49 @@ _BITS = [1 << bit for bit in range(64)]
 _FULL_BALL = [0, *_BITS, *(a | b for a, b in combinations(_BITS, 2))]
 
 
+def _flipped(value: Column, flips: list[int]) -> Column:
+    return F.transform(_constants(flips), lambda flip: value.bitwiseXOR(flip))
+
+
 def _half_radius_variants() -> Column:
-    variants = []
-    for quarter, flips in zip(_QUARTERS, _HALF_RADIUS):
-        rest = F.col("fingerprint").bitwiseAND(F.lit(_signed(~quarter & (2 ** 64 - 1))))
-        variants.append(F.transform(_constants(flips), lambda flip, rest=rest: rest.bitwiseXOR(flip)))
-    return F.concat(*variants)
-
-
-def near_links(distinct: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of fingerprints within 3 bits, enough to connect all
-    that are. ``distinct`` holds each value of ``fingerprint`` once."""
-    shared_dir(distinct.sparkSession)
-    met = (distinct.select("fingerprint", F.explode(_half_radius_variants()).alias("variant"))
-           .withColumn("n", F.count("*").over(Window.partitionBy("variant")))
-           .where("n > 1").checkpoint())
-    few = (met.where(F.col("n") <= PAIRWISE_GROUP).groupBy("variant")
-           .agg(F.collect_set("fingerprint").alias("members")).select("members").distinct()
-           .select("members", F.explode("members").alias("a"))
-           .select("a", F.explode("members").alias("b"))
-           .where(F.col("a") < F.col("b"))
-           .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
-    crowded = met.where(F.col("n") > PAIRWISE_GROUP).select("fingerprint").distinct()
+    rests = [F.col("fingerprint").bitwiseAND(F.lit(_signed(~quarter & (2 ** 64 - 1)))) for quarter in _QUARTERS]
+    return F.concat(*map(_flipped, rests, _HALF_RADIUS))
+
+
+def verified_roots(members: np.ndarray) -> np.ndarray:
+    """For each fingerprint (int64), the smallest it is connected with by links
+    between members."""
+    near = np.bitwise_count((members[:, None] ^ members[None, :]).view(np.uint64)) <= MAX_BITS
+    roots = members
+    while True:
+        lower = np.where(near, roots[None, :], np.iinfo(np.int64).max).min(axis=1)
+        if (lower == roots).all():
+            return roots
+        roots = lower
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for group in batch.column(0):
+            members = group.values.to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(verified_roots(members)), group.values], ["a", "b"])
+
+
+def near_links(distinct: DataFrame, compared_at_once: int = COMPARED_AT_ONCE) -> DataFrame:
+    """Pairs (``a``, ``b``) of fingerprints that connect all within 3 bits of each
+    other, and no others. ``distinct`` holds each value of ``fingerprint`` once."""
+    met = written(distinct.select("fingerprint", F.explode(_half_radius_variants()).alias("variant"))
+                  .withColumn("n", F.count("*").over(Window.partitionBy("variant")))
+                  .where("n > 1"), "met-variants")
+    groups = (met.where(F.col("n") <= compared_at_once).groupBy("variant")
+              .agg(F.array_sort(F.collect_set("fingerprint")).alias("members")).select("members").distinct())
+    verified = groups.mapInArrow(_compared, "a long, b long")
+    crowded = met.where(F.col("n") > compared_at_once).select("fingerprint").distinct()
     ball = (crowded.select("fingerprint", F.posexplode(_constants(_FULL_BALL)).alias("place", "flip"))
             .select("fingerprint", "place", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")))
     centre = F.min(F.when(F.col("place") <= len(_BITS), F.col("fingerprint"))).over(Window.partitionBy("variant"))
-    stars = (ball.withColumn("a", centre).select("a", F.col("fingerprint").alias("b")).where("a <> b"))
-    return few.unionByName(stars).distinct()
+    stars = ball.withColumn("a", centre).select("a", F.col("fingerprint").alias("b"))
+    return verified.unionByName(stars).where("a <> b").distinct()
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

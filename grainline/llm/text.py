@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainline.session import scratch_path
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,3 +44,11 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each string of an Arrow column; null gives b""."""
     for value in column.cast(pa.large_binary()):
         yield value.as_py() or b""
+
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written once to the session's shared folder and read back, so
+    that later steps neither repeat its work nor depend on any executor."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.llm.examples import labelled_examples
-from grainline.llm.text import id_remainder, read_table, utf8
-from grainline.session import scratch_path
+from grainline.llm.text import id_remainder, read_table, utf8, written
 
 THRESHOLD = 0.5
 TREES = 12
@@ -123,12 +122,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
     nothing can be learned, and every document gets the share of toxic labels
     (0 without any).
     """
-    spark = docs.sparkSession
     texts = labelled_examples(docs, labels, label)
     lexicon = learn_lexicon(texts)
-    path = scratch_path(spark, "toxicity-examples")
-    with_features(texts, ["label", "order"], lexicon).coalesce(4).write.parquet(path)
-    examples = spark.read.parquet(path)
+    examples = written(with_features(texts, ["label", "order"], lexicon).coalesce(4), "toxicity-examples")
     # Two thirds grow the trees, one third calibrates them.
     grows = F.pmod("order", F.lit(3)) > 0
     share, fewest = examples.agg(

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.text import ascii_lower
-from grainline.llm.text import read_table
-from grainline.session import scratch_path
+from grainline.llm.text import read_table, written
 
 # A rule is a host followed by the start of a path.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -116,7 +115,6 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES, id_column: str = "
     learn: the score is then the share of blocked examples (0 without any).
     Repeated rows are judged alike; an empty table gives an empty result.
     """
-    spark = pages.sparkSession
     url = F.coalesce(F.col("url"), F.lit(""))
     judged = (pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"))
               .withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
@@ -124,12 +122,11 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES, id_column: str = "
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     features = lexical_features(url)
 
-    table = scratch_path(spark, "url-examples")
-    (judged.where(F.col("rule").isNotNull())
-     .select("host", (verdicts[F.col("rule")] == "block").cast("double").alias("label"),
-             F.xxhash64("url").alias("_order"), *[c.alias(n) for n, c in features.items()])
-     .orderBy("_order", "host").limit(MAX_EXAMPLES).write.parquet(table))
-    examples = spark.read.parquet(table)
+    examples = written(
+        judged.where(F.col("rule").isNotNull())
+        .select("host", (verdicts[F.col("rule")] == "block").cast("double").alias("label"),
+                F.xxhash64("url").alias("_order"), *[c.alias(n) for n, c in features.items()])
+        .orderBy("_order", "host").limit(MAX_EXAMPLES), "url-examples")
     prior, classes = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count_distinct("label")).first()
     if classes < 2:
         scored = judged.withColumn("block_score", F.lit(float(prior)))
