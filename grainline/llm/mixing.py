@@ -39,12 +39,17 @@ def _source_key(source: Column) -> Column:
     return F.when(source.isNull(), F.lit("~")).otherwise(F.concat(F.lit("="), source))
 
 
-def _total_before(rows: DataFrame, order: list[str], value: Column) -> DataFrame:
+def _total_before(rows: DataFrame, order: list[str], value: Column,
+                  sources: DataFrame | None = None) -> DataFrame:
     """Add ``_before``: the sum of ``value`` over the earlier rows of the same
-    source, in order of (``_chunk``, ``order``)."""
+    source, in order of (``_chunk``, ``order``). The columns of ``sources`` come
+    along with the totals of the chunks, so that no join has the source alone as
+    its key: one source may hold a large share of the rows."""
     earlier_chunks = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (rows.groupBy("_source", "_chunk").agg(F.sum(value).alias("_sum"))
               .select("_source", "_chunk", F.coalesce(F.sum("_sum").over(earlier_chunks), F.lit(0)).alias("_shift")))
+    if sources is not None:
+        shifts = shifts.join(sources, "_source")
     earlier_rows = (Window.partitionBy("_source", "_chunk").orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, -1))
     return (rows.withColumn("_within", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
@@ -139,8 +144,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     shuffled = (rows.where("size > 0")
                 .withColumn("_order", F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 1))
                 .withColumn("_chunk", F.shiftright("_order", 63 - CHUNK_BITS)))
-    placed = _total_before(shuffled, ["_order", "doc_id"], F.col("size")).join(
-        sources.select("_source", "source_size", "target", "_blocks", "_block_size"), "_source")
+    placed = _total_before(shuffled, ["_order", "doc_id"], F.col("size"),
+                           sources.select("_source", "source_size", "target", "_blocks", "_block_size"))
     start, end = F.col("_before"), F.col("_before") + F.col("size")
     first = F.floor(start / F.col("_block_size"))
     last = F.greatest(first, F.least(F.ceil(end / F.col("_block_size")), F.col("_blocks")) - 1)
