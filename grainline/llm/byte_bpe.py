@@ -11,6 +11,7 @@ are looked up anew. The tokens equal those of encoding each piece alone.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 from collections import defaultdict
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +77,11 @@ class MergeReplay:
         pairs = self.pairs
         before = list(range(-1, len(tokens) - 1))
         after = list(range(1, len(tokens) + 1))
+        # The token that each position and the one after it can form.
+        forms = [pairs.get(left << 32 | right) for left, right in zip(tokens, tokens[1:])]
+        forms.append(None)
         index = defaultdict(list)
-        for at, (left, right) in enumerate(zip(tokens, tokens[1:])):
-            merged = pairs.get(left << 32 | right)
+        for at, merged in enumerate(forms):
             if merged is not None:
                 index[merged].append(at)
         waiting = list(index)
@@ -85,18 +89,22 @@ class MergeReplay:
         while waiting:
             rank = heapq.heappop(waiting)
             for at in sorted(index.pop(rank)):
-                gone = after[at]
-                if tokens[at] < 0 or pairs.get(tokens[at] << 32 | tokens[gone]) != rank:
+                if forms[at] != rank:
                     continue
-                tokens[at], tokens[gone] = rank, _MERGED
+                gone = after[at]
                 following, previous = after[gone], before[at]
+                tokens[at], tokens[gone], forms[gone] = rank, _MERGED, None
                 after[at], before[following] = following, at
-                for left in (previous, at):
-                    merged = pairs.get(tokens[left] << 32 | tokens[after[left]])
-                    if merged is not None:
-                        if merged not in index:
-                            heapq.heappush(waiting, merged)
-                        index[merged].append(left)
+                forms[previous] = left = pairs.get(tokens[previous] << 32 | rank)
+                if left is not None:
+                    if left not in index:
+                        heapq.heappush(waiting, left)
+                    index[left].append(previous)
+                forms[at] = right = pairs.get(rank << 32 | tokens[following])
+                if right is not None:
+                    if right not in index:
+                        heapq.heappush(waiting, right)
+                    index[right].append(at)
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -114,6 +122,12 @@ def _replay(vocabulary: bytes) -> MergeReplay:
     return MergeReplay(parse_ranks(vocabulary))
 
 
+@lru_cache(maxsize=2)
+def _remembered(vocabulary: bytes, pattern: str) -> dict[str, list[int]]:
+    """Pieces already encoded in this Python worker, also by earlier tasks."""
+    return {}
+
+
 def _stretches(texts: Iterator[str]) -> Iterator[list[str]]:
     stretch, chars = [], 0
     for text in texts:
@@ -127,13 +141,13 @@ def _stretches(texts: Iterator[str]) -> Iterator[list[str]]:
 
 
 def encode_texts(texts: Iterable[str], vocabulary: bytes, known: dict[str, list[int]],
-                 pattern: str = SPLIT_PATTERN) -> list[list[int]]:
+                 pattern: str = SPLIT_PATTERN) -> list[np.ndarray]:
     """The tokens of each text. ``known`` remembers pieces between calls."""
     split = regex.compile(pattern).findall
     pieces = [split(text) for text in texts]
     new = {p.encode(): p for p in set(chain.from_iterable(pieces)).difference(known)}
     known.update((new[piece], ids) for piece, ids in _replay(vocabulary).encode(new).items())
-    return [list(chain.from_iterable(map(known.__getitem__, own))) for own in pieces]
+    return [np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32) for own in pieces]
 
 
 def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
@@ -145,16 +159,21 @@ def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
     at = docs.columns.index(text_column)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known = _remembered(vocabulary, pattern)
+        # Millions of small lists without cycles: looking for any takes longer than the merges.
+        gc.disable()
         for batch in batches:
             row = 0
             for texts in _stretches(v.as_py() or "" for v in batch.column(at)):
-                ids = pa.array(encode_texts(texts, vocabulary, known, pattern), pa.list_(pa.int32()))
+                own = encode_texts(texts, vocabulary, known, pattern)
+                offsets = np.cumsum([0, *map(len, own)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.concatenate(own))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(row, len(texts)).columns, ids], [*batch.schema.names, out])
                 row += len(texts)
                 if len(known) > REMEMBERED_PIECES:
                     known.clear()
+        gc.enable()
 
     schema = T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))])
     return docs.mapInArrow(encoded, schema)
@@ -168,7 +187,8 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_column: str = "token_ids",
     at = encoded.columns.index(ids_column)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in _replay(vocabulary).ranks.items()}.__getitem__
+        ranks = _replay(vocabulary).ranks
+        token = sorted(ranks, key=ranks.__getitem__).__getitem__
         for batch in batches:
             values = [b"".join(map(token, ids.values.to_numpy().tolist() if ids.is_valid else ()))
                       for ids in batch.column(at)]
