@@ -18,6 +18,13 @@ def ascii_lower(c: str | Column) -> Column:
     return F.translate(c, ASCII_UPPER, ASCII_LOWER)
 
 
+def like(c: str | Column, pattern: str) -> Column:
+    """``LIKE`` with ``%`` and ``_`` as the only special characters: a backslash
+    matches itself."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.like(pattern.replace("\\", "\\\\"))
+
+
 def like_ascii_ci(c: str | Column, pattern: str) -> Column:
     """``LIKE`` after ASCII-only case folding of both sides."""
-    return ascii_lower(c).like(pattern.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER)))
+    return like(ascii_lower(c), pattern.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER)))

@@ -11,11 +11,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from grainline.functions.dates import is_bad_text_date
 from grainline.model import TableSpec
 from grainline.operators.skew import hot_keys, skew_join
+from grainline.session import shared_dir
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -33,10 +33,6 @@ def side_by_side(rows: dict[str, DataFrame]) -> DataFrame:
     return labelled.agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in rows])
 
 
-# Largest set of violating keys broadcast to select their rows.
-BROADCAST_KEYS = 100_000
-
-
 def violating_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     """(key, n_rows) for null keys and keys held by several rows.
 
@@ -70,29 +66,23 @@ def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 def key_violations_of(tables: dict[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
     """(table_name, key_value, n_rows, n_versions) over many tables.
 
-    The violating keys of all tables are found in one job and read with a
-    bounded limit. Only tables that have any get the second, whole-row pass,
-    and at most ``BROADCAST_KEYS`` keys are broadcast to select their rows;
-    beyond that the plan stays fully distributed.
+    The violating keys of all tables are found in one job and checkpointed.
+    Only tables that have any get the second, whole-row pass, which joins them
+    to their keys; the planner picks the join by their size.
     """
     spark = next(iter(tables.values()))[0].sparkSession
+    shared_dir(spark)
     found = union_all([
         violating_keys(df, spec).select(F.lit(name).alias("table_name"),
                                         F.col(spec.key).cast("long").alias("key_value"), "n_rows")
-        for name, (df, spec) in tables.items()])
-    rows = found.limit(BROADCAST_KEYS + 1).collect()
+        for name, (df, spec) in tables.items()]).checkpoint()
+    affected = {r[0] for r in found.select("table_name").distinct().collect()}
     frames = []
     for name, (df, spec) in tables.items():
-        if len(rows) > BROADCAST_KEYS:
-            keys = violating_keys(df, spec)
-        else:
-            mine = [(r["key_value"], r["n_rows"]) for r in rows if r["table_name"] == name]
-            if not mine:
-                continue
-            schema = T.StructType([T.StructField(spec.key, df.schema[spec.key].dataType),
-                                   T.StructField("n_rows", T.LongType())])
-            keys = F.broadcast(spark.createDataFrame(mine, schema))
-        frames.append(key_versions(df, spec, keys).select(F.lit(name).alias("table_name"), "*"))
+        if name in affected:
+            keys = found.where(F.col("table_name") == name).select(
+                F.col("key_value").cast(df.schema[spec.key].dataType).alias(spec.key), "n_rows")
+            frames.append(key_versions(df, spec, keys).select(F.lit(name).alias("table_name"), "*"))
     if not frames:
         return spark.createDataFrame(
             [], "table_name string, key_value bigint, n_rows bigint, n_versions bigint")
@@ -111,46 +101,30 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
         F.col(column).cast("long").alias("orphan_value"), "n_rows")
 
 
-# Largest orphan-value set that is broadcast to flag child rows.
-BROADCAST_ORPHANS = 100_000
-
-
 def orphan_row_count(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """One-row DataFrame ``n_orphans``: rows with at least one orphan foreign key.
 
-    Each foreign key's orphan values are computed once, with their row counts.
-    When at most one key has orphans, the answer is the sum of those counts
-    and no child row is joined. Otherwise a row with two orphan keys must
-    count once, so child rows are flagged: against a broadcast of the orphan
-    values when a set is proven to hold at most ``BROADCAST_ORPHANS`` rows
-    (read with a bounded limit), else by a skew-safe join.
+    Each foreign key's orphan values are found once, with their row counts, and
+    checkpointed. When at most one key has orphans, the answer is the sum of
+    those counts and no child row is joined. Otherwise a row with two orphan
+    keys must count once, so child rows are flagged by a skew-safe join.
     """
     spark = child.sparkSession
-    fks = spec.foreign_keys
-    zero = spark.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
-    if not fks:
-        return zero
-    orphans = []
-    for fk in fks:
-        values = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key)
-        rows = values.limit(BROADCAST_ORPHANS + 1).collect()
-        small = len(rows) <= BROADCAST_ORPHANS
-        orphans.append((fk, spark.createDataFrame(rows, values.schema) if small else values, small,
-                        len(rows) > 0))
-    present = [o for o in orphans if o[3]]
+    shared_dir(spark)
+    present = []
+    for fk in spec.foreign_keys:
+        values = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key).checkpoint()
+        if not values.isEmpty():
+            present.append((fk.column, values))
     if not present:
-        return zero
+        return spark.range(1).select(F.lit(0).cast("long").alias("n_orphans"))
     if len(present) == 1:
         return present[0][1].agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphans"))
-    cols = [fk.column for fk, *_ in present]
-    flagged = child.groupBy(*cols).agg(F.count("*").alias("_n"))
+    flagged = child.groupBy(*[column for column, _ in present]).agg(F.count("*").alias("_n"))
     flags = []
-    for i, (fk, values, small, _) in enumerate(present):
-        marks = values.select(F.col("orphan_value").alias(fk.column), F.lit(True).alias(f"_o{i}"))
-        if small:
-            flagged = flagged.join(F.broadcast(marks), fk.column, "left")
-        else:
-            flagged = skew_join(flagged, marks, fk.column, "left", hot=hot_keys(child, fk.column))
+    for i, (column, values) in enumerate(present):
+        marks = values.select(F.col("orphan_value").alias(column), F.lit(True).alias(f"_o{i}"))
+        flagged = skew_join(flagged, marks, column, "left", hot=hot_keys(child, column))
         flags.append(F.col(f"_o{i}").isNotNull())
     any_orphan = reduce(lambda a, b: a | b, flags)
     return flagged.agg(F.coalesce(F.sum(F.when(any_orphan, F.col("_n"))), F.lit(0))

@@ -66,7 +66,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
         hot = hot_keys(fact, key)
     if not isinstance(hot, dict):
         hot = {k: salts or _partitions(fact) for k in hot}
-    if not hot:
+    if not hot and how == "inner":
         return fact.join(dim, key, how)
     spark = fact.sparkSession
     key_type = fact.schema[key].dataType
@@ -76,7 +76,9 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     n = F.col(SPLITS)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = (fact.join(splits, key, "left")
-                   .withColumn(SALT, F.when(n.isNotNull(), F.pmod(row_hash, n)).otherwise(F.lit(0)))
+                   .withColumn(SALT, F.when(n.isNotNull(), F.pmod(row_hash, n))
+                               # Null keys match nothing, so any bucket will do.
+                               .when(F.col(key).isNull(), row_hash).otherwise(F.lit(0)))
                    .drop(SPLITS))
     replicas = F.when(n.isNotNull(), F.sequence(F.lit(0).cast("long"), n - 1))
     salted_dim = (dim.join(splits, key, "left")

@@ -24,9 +24,13 @@ from grainline.sources.tables import read_table
 COMPLETED = "completed"
 
 
-def completed(tx: DataFrame) -> DataFrame:
-    """Distinct ledger rows whose status is exactly 'completed'."""
-    return distinct_rows(tx.where(F.col("status") == COMPLETED))
+def completed(tx: DataFrame, *columns: str) -> DataFrame:
+    """Distinct ledger rows whose status is exactly 'completed'.
+
+    Rows of one ``transaction_id`` are copies of each other, so the id and the
+    ``columns`` a job needs tell rows apart as well as all columns do."""
+    rows = tx.where(F.col("status") == COMPLETED)
+    return distinct_rows(rows.select("transaction_id", *columns) if columns else rows)
 
 
 def signed_sums(column: str = "amount") -> list[Column]:
@@ -48,7 +52,7 @@ SIGNED_NOTES = {
 
 def signed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net, credits, debits and volume of completed transactions."""
-    row = completed(read_table(spark, source_dir, "bank_transactions")).agg(*signed_sums())
+    row = completed(read_table(spark, source_dir, "bank_transactions"), "amount").agg(*signed_sums())
     return readings(row, [(m, m) for m in SIGNED_NOTES], MONEY, SIGNED_NOTES)
 
 
@@ -68,7 +72,7 @@ UNION ALL SELECT 'volume', volume, '{SIGNED_NOTES["volume"]}' FROM s
 
 
 def signed_amounts_per_account(tx: DataFrame) -> DataFrame:
-    return completed(tx).groupBy("account_id").agg(*signed_sums())
+    return completed(tx, "account_id", "amount").groupBy("account_id").agg(*signed_sums())
 
 
 def signed_amounts_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +90,7 @@ GROUP BY account_id
 def signed_amounts_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same readings per status as written, to show what pending and
     failed rows would add to an unfiltered total."""
-    tx = distinct_rows(read_table(spark, source_dir, "bank_transactions"))
+    tx = distinct_rows(read_table(spark, source_dir, "bank_transactions").select("transaction_id", "status", "amount"))
     return tx.groupBy("status").agg(F.count("*").alias("n_transactions"), *signed_sums())
 
 

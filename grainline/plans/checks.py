@@ -199,10 +199,18 @@ _ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("expected_rows", T.LongType()), T.StructField("matches", T.BooleanType())])
 
 
+def _refuse_unknown(expected: dict, known, what: str) -> None:
+    """A misspelt name would otherwise check nothing and pass."""
+    unknown = sorted(set(expected) - set(known))
+    if unknown:
+        raise ValueError(f"unknown {what}: {', '.join(unknown)}; expected some of {', '.join(known)}")
+
+
 def check_row_counts(spark: SparkSession, source_dir: str,
                      expected: dict[str, int] | None = None) -> DataFrame:
     """Actual against expected volumes; raises listing every mismatched table."""
     expected = expected or {}
+    _refuse_unknown(expected, TABLES, "tables")
     actual = {r["table_name"]: r["n_rows"] for r in load_summary(spark, source_dir).collect()}
     rows = []
     for name in TABLES:
@@ -259,14 +267,16 @@ _TOTALS_SCHEMA = T.StructType([
 
 
 def compare_totals(spark: SparkSession, measured: dict, expected: dict | None, label: str) -> DataFrame:
-    """Rows (measure, value, expected, passed); raises if any passed is False."""
+    """Rows (measure, value, expected, passed); raises if any passed is False.
+    Values are compared as they are and rounded to cents only to be shown."""
     from decimal import Decimal
     expected = expected or {}
+    _refuse_unknown(expected, measured, "measures")
     rows = []
     for name, value in measured.items():
         want = expected.get(name)
-        want = None if want is None else Decimal(str(want)).quantize(Decimal("0.01"))
-        value = None if value is None else Decimal(value).quantize(Decimal("0.01"))
+        want = None if want is None else Decimal(str(want))
+        value = None if value is None else Decimal(value)
         if name not in expected:
             passed = None
         elif value is None or want is None:
@@ -278,7 +288,9 @@ def compare_totals(spark: SparkSession, measured: dict, expected: dict | None, l
     if bad:
         raise CheckFailed(f"{label} control totals differ: " + "; ".join(
             f"{m} is {v}, expected {e}" for m, v, e, _ in bad), rows)
-    return spark.createDataFrame(rows, _TOTALS_SCHEMA)
+    cents = Decimal("0.01")
+    return spark.createDataFrame([(m, None if v is None else v.quantize(cents), None if e is None else e.quantize(cents), p)
+                                  for m, v, e, p in rows], _TOTALS_SCHEMA)
 
 
 def shop_control_totals(spark: SparkSession, source_dir: str,

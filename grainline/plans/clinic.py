@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.dates import month_start, strict_minute, weekday_sunday0
-from grainline.functions.text import ascii_lower, like_ascii_ci
+from grainline.functions.text import ascii_lower, like, like_ascii_ci
 from grainline.operators.dedup import distinct_rows
 from grainline.operators.numbering import number_rows
 from grainline.plans.shop import fanout_audit, fanout_sql
@@ -196,7 +196,7 @@ CLINIC_FANOUT_AUDIT_SQL = fanout_sql("appointments", "appointment_events", "appo
 def patients_city_like(spark: SparkSession, source_dir: str, pattern: str = "valmont") -> DataFrame:
     """Patients whose whole city matches ``pattern`` case-sensitively."""
     patients = read_table(spark, source_dir, "patients")
-    return patients.where(F.col("city").like(pattern)).select("patient_id", "city")
+    return patients.where(like("city", pattern)).select("patient_id", "city")
 
 
 PATIENTS_CITY_LIKE_SQL = "SELECT patient_id, city FROM patients WHERE city LIKE 'valmont'"

@@ -14,6 +14,9 @@ from grainline.model import DATE
 from grainline.session import scratch_path
 from grainline.sources.tables import table_path
 
+# The databases of the dictionary start with this, apart from any a user may have.
+NAMESPACE = "grainline_"
+
 VIEW_NOTES = {
     "orders_typed": "shop_orders with order_date read strictly as a date; unreadable dates are null",
     "transactions_typed": "bank_transactions with transaction_date read strictly as a date",
@@ -39,24 +42,33 @@ def _quote(text: str) -> str:
 
 
 def register_catalog(spark: SparkSession, source_dir: str, location: str | None = None) -> None:
-    """Create one database per dataset with its tables and typed view, all
-    carrying their comments. Tables are external: they point at the extracts."""
+    """Create one database per dataset, ``grainline_<dataset>``, with its tables
+    and typed view, all carrying their comments. Tables are external: they point
+    at the extracts. A table or view in the way that does not carry the comment
+    this job gives it is someone else's: the job stops and leaves it as it is."""
     location = location or scratch_path(spark, "catalog")
     for name, spec in DATASETS.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location + '/' + name)}")
+        database = NAMESPACE + name
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location + '/' + name)}")
+        own = {spec.typed_view: ("VIEW", VIEW_NOTES[spec.typed_view]), **{t.name: ("TABLE", t.grain) for t in spec.tables}}
+        present = {t.name: t.description for t in spark.catalog.listTables(database) if not t.isTemporary}
+        foreign = [n for n, (_, comment) in own.items() if n in present and present[n] != comment]
+        if foreign:
+            raise ValueError(f"not made by this job, left unchanged: {database}.{', '.join(foreign)}")
+        for made, (kind, _) in own.items():
+            if made in present:
+                spark.sql(f"DROP {kind} {database}.{made}")
         for t in spec.tables:
-            spark.sql(f"DROP VIEW IF EXISTS {name}.{spec.typed_view}")
-            spark.sql(f"DROP TABLE IF EXISTS {name}.{t.name}")
-            spark.catalog.createTable(f"{name}.{t.name}", path=table_path(spark, source_dir, t.name),
+            spark.catalog.createTable(f"{database}.{t.name}", path=table_path(spark, source_dir, t.name),
                                       source="parquet", schema=t.schema, description=t.grain)
         fact = spec.table(spec.typed_table)
         select = ", ".join(
             f"{_strict_sql(c.name, fact.text_dates[c.name])} AS {c.name}" if c.name in fact.text_dates
             else c.name for c in fact.columns)
         columns = ", ".join(f"{c.name} COMMENT {_quote(c.comment)}" for c in fact.columns)
-        spark.sql(f"CREATE VIEW {name}.{spec.typed_view} ({columns}) "
+        spark.sql(f"CREATE VIEW {database}.{spec.typed_view} ({columns}) "
                   f"COMMENT {_quote(VIEW_NOTES[spec.typed_view])} "
-                  f"AS SELECT {select} FROM {name}.{fact.name}")
+                  f"AS SELECT {select} FROM {database}.{fact.name}")
 
 
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,16 +78,16 @@ def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     from grainline.plans.checks import null_profile
     register_catalog(spark, source_dir)
     rows = []
-    for name in DATASETS:
-        for table in spark.catalog.listTables(name):
-            if table.isTemporary:
+    for name, spec in DATASETS.items():
+        for table in spark.catalog.listTables(NAMESPACE + name):
+            if table.isTemporary or table.name not in (*spec.table_names, spec.typed_view):
                 continue
             kind = "view" if table.tableType == "VIEW" else "table"
             comment = table.description
             if kind == "view":
                 comment = VIEW_NOTES.get(table.name, comment)
             rows.append((name, kind, table.name, None, None, comment))
-            for col in spark.catalog.listColumns(f"{name}.{table.name}"):
+            for col in spark.catalog.listColumns(f"{NAMESPACE}{name}.{table.name}"):
                 rows.append((name, "column", table.name, col.name, col.dataType, col.description))
     described = spark.createDataFrame(rows, _SCHEMA)
     measured = null_profile(spark, source_dir).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grainline.datasets import DATASETS
+from grainline.datasets import DATASETS, TABLES
 from grainline.model import DatasetSpec
 from grainline.operators import integrity
 from grainline.operators.layout import write_clustered
@@ -26,7 +26,7 @@ from grainline.plans.clinic import typed_appointments
 from grainline.plans.shop import typed_orders
 from grainline.session import scratch_path
 from grainline.sources import fs, versioned
-from grainline.sources.tables import read_table
+from grainline.sources.tables import read_table, typed
 
 COUNTS = ["n_rows", "n_key_errors", "n_orphans", "n_null_errors", "n_bad_dates"]
 REPORT_SCHEMA = T.StructType(
@@ -54,13 +54,10 @@ def table_checks(tables: dict[str, DataFrame], spec: DatasetSpec) -> list[tuple]
         per_key = df.groupBy(t.key).count()
         keys = per_key.agg(F.coalesce(F.sum(F.when(F.col(t.key).isNull() | (F.col("count") > 1),
                                                    F.col("count"))), F.lit(0)))
-        faults = integrity.row_faults(df, t)
-        row = integrity.side_by_side({
-            "n_rows": faults.select("n_rows"), "n_key_errors": keys,
-            "n_orphans": integrity.orphan_row_count(df, t, tables),
-            "n_null_errors": faults.select("n_null_errors"),
-            "n_bad_dates": faults.select("n_bad_dates")}).first()
-        rows.append((t.name, *[int(row[c]) for c in COUNTS]))
+        # One reading counts rows, nulls and bad dates together.
+        found = integrity.row_faults(df, t).first().asDict() | integrity.side_by_side({
+            "n_key_errors": keys, "n_orphans": integrity.orphan_row_count(df, t, tables)}).first().asDict()
+        rows.append((t.name, *[int(found[c]) for c in COUNTS]))
     return rows
 
 
@@ -123,17 +120,17 @@ def discover_datasets(spark: SparkSession, source_dir: str) -> list[str]:
 
 def load_all_datasets(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                       dataset: str | None = None, raise_on_failure: bool = False) -> DataFrame:
-    """Refresh every dataset found, or only ``dataset``, each on its own.
+    """Refresh all three datasets, or only ``dataset``, each on its own.
 
-    One dataset failing neither stops nor undoes another. With
-    ``raise_on_failure`` the run raises after all selected datasets ran if
-    any of them did not publish.
+    One dataset failing neither stops nor undoes another. A dataset that is
+    missing, in whole or in part, cannot publish: it is reported with
+    ``published`` false and no counts. With ``raise_on_failure`` the run raises
+    after all selected datasets ran if any of them did not publish.
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    found = discover_datasets(spark, source_dir)
     if dataset is not None and dataset not in DATASETS:
         raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(DATASETS)}")
-    selected = [dataset] if dataset else found
+    selected = [dataset] if dataset else list(DATASETS)
     rows, failures = [], []
     for name in selected:
         try:
@@ -151,28 +148,44 @@ def load_all_datasets(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 
 EVENT_ID_ORDER = ("event_time", "appointment_id", "event_type", "actor")
+_HOLDS = "holds"
+
+
+def content_mark(df: DataFrame) -> str:
+    """A short text that tells a table's rows apart from other tables', whatever
+    their order and files."""
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    n, first, second = df.agg(F.count("*"), F.sum(row), F.sum(F.xxhash64(row).cast("decimal(38,0)"))).first()
+    return f"{n}:{first or 0}:{second or 0}"
 
 
 def assign_event_ids(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Give events without an id the ids after the highest in use, gap-free.
+    """Append a delivery of events, giving those without an id the ids after the
+    highest in use, gap-free.
 
     New ids follow (event_time text, appointment_id, event_type, actor with
-    nulls first). The input is the current published version of the table in
-    ``warehouse`` if there is one, else the extract; the output is written and
-    published as the next version. The numbering is a function of the rows
-    alone, so a rerun after a stop assigns the same ids, and a run on its own
-    output finds nothing to assign.
+    nulls first); events that have an id keep it. The table in ``warehouse``, if
+    there is one, is extended by the delivery and published as its next version.
+    The version's marker names the content it holds, so a delivery that comes
+    again, or the table itself as input, adds nothing. The numbering is a
+    function of the rows alone: a rerun after a stop assigns the same ids.
     """
+    name = "appointment_events"
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    current = versioned.read_current(spark, warehouse, "appointment_events", "appointment_events")
-    events = current if current is not None else read_table(spark, source_dir, "appointment_events")
-    if current is not None and events.where(F.col("event_id").isNull()).limit(1).count() == 0:
-        return current
-    order = [F.col(c).asc_nulls_first() for c in EVENT_ID_ORDER]
-    filled = fill_missing_keys(events, "event_id", order)
-    version = versioned.new_version(spark, warehouse, "appointment_events")
-    written = versioned.write_table(filled, version, "appointment_events")
-    versioned.publish(spark, version, "event ids assigned")
+    delivery = read_table(spark, source_dir, name)
+    mark = content_mark(delivery)
+    version = versioned.current_version(spark, warehouse, name)
+    held = versioned.note(spark, version).partition(f"{_HOLDS} ")[2].split() if version else []
+    events = delivery
+    if version:
+        current = typed(spark.read.parquet(f"{version}/{name}"), TABLES[name])
+        if mark in held:
+            return current
+        events = current.unionByName(delivery)
+    filled = fill_missing_keys(events, "event_id", [F.col(c).asc_nulls_first() for c in EVENT_ID_ORDER])
+    version = versioned.new_version(spark, warehouse, name)
+    written = versioned.write_table(filled, version, name)
+    versioned.publish(spark, version, " ".join([_HOLDS, *held, mark, content_mark(written)]))
     return written
 
 

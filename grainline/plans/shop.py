@@ -11,7 +11,7 @@ unreduced; only one row per order meets the order headers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.dates import month_start, strict_date
@@ -22,11 +22,9 @@ from grainline.operators.numbering import number_rows
 from grainline.operators.skew import hot_keys, skew_join
 from grainline.plans.sqltext import MONEY as SQL_MONEY
 from grainline.plans.sqltext import date_sql
+from grainline.session import shared_dir
 from grainline.sources.tables import read_table
 
-# Largest page end served by a distributed top-k; deeper pages are cut from a
-# full distributed ranking instead.
-TOP_K_PAGE_LIMIT = 100_000
 
 
 # --- building blocks -------------------------------------------------------
@@ -499,13 +497,10 @@ GROUP BY 1, 2
 def top_customers_page(spark: SparkSession, source_dir: str, n: int = 10,
                        offset: int = 0) -> DataFrame:
     """Ranks offset+1 .. offset+n of customers by revenue, nulls last, ties by id."""
-    revenue = customer_revenue(spark, source_dir)
+    shared_dir(spark)
+    revenue = customer_revenue(spark, source_dir).checkpoint()
     order = [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()]
-    if offset + n <= TOP_K_PAGE_LIMIT:
-        page = revenue.orderBy(*order).limit(offset + n)
-        ranked = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
-        ranked = number_rows(revenue, order, out="rank")
+    ranked = number_rows(revenue, order, out="rank")
     page = (F.col("rank") > offset) & (F.col("rank") <= offset + n)
     return ranked.where(page).select("rank", "customer_id", "revenue")
 

@@ -54,6 +54,11 @@ def publish(spark: SparkSession, version: str, note: str = "") -> None:
     fs.create_marker(spark, f"{version}/{MARKER}", f"{stamp} {note}".strip())
 
 
+def note(spark: SparkSession, version: str) -> str:
+    """The note a version was published with."""
+    return fs.read_text(spark, f"{version}/{MARKER}").partition(" ")[2]
+
+
 def read_current(spark: SparkSession, root: str, name: str, table: str) -> DataFrame | None:
     version = current_version(spark, root, name)
     return None if version is None else spark.read.parquet(f"{version}/{table}")

@@ -31,7 +31,7 @@ def status_stream(events: DataFrame) -> DataFrame:
 
 
 def streaming_appointment_status(spark: SparkSession, source_dir: str, sink: str | None = None,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Run the lifecycle stream over everything available and return the
     current state of every appointment."""
     use_rocksdb(spark)

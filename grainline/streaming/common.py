@@ -20,26 +20,30 @@ from pyspark.sql import functions as F
 
 from grainline.datasets import TABLES
 from grainline.sources import fs, versioned
+from grainline.sources.tables import table_path
 
+BATCH_BYTES = 256 * 1024 ** 3
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, source_dir: str, table: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, in file order.
 
-    ``<root>/<table>/`` or ``<root>/<table>.parquet`` may be a folder of files;
-    a single file is read through a glob so the stream source accepts it.
+    The table is found as the batch jobs find it, or as a folder
+    ``<root>/<table>/``. It may be a folder of files; a single file is read
+    through a glob so the stream source accepts it. Batches hold up to
+    ``BATCH_BYTES`` of files, however many, unless ``files_per_batch`` is given.
     """
-    root = source_dir.rstrip("/")
-    path = f"{root}/{table}"
+    path = f"{source_dir.rstrip('/')}/{table}"
     if not fs.is_dir(spark, path):
-        path = f"{root}/{table}.parquet"
+        path = table_path(spark, source_dir, table)
         if not fs.is_dir(spark, path):
             path = path[:-1] + "[t]"
-    schema = TABLES[table].extract_schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    stream = spark.readStream.schema(TABLES[table].extract_schema)
+    if files_per_batch:
+        return stream.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def use_rocksdb(spark: SparkSession) -> None:

@@ -24,7 +24,7 @@ def ledger_stream(transactions: DataFrame) -> DataFrame:
 
 
 def streaming_account_ledger(spark: SparkSession, source_dir: str, sink: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Run the ledger stream over everything available under ``source_dir``
     and return the current ledger. Rerunning with the same ``sink`` resumes
     from its checkpoint and reads only new files."""

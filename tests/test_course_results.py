@@ -1,4 +1,4 @@
-"""The results stated for the small teaching datasets, reproduced exactly."""
+"""The results stated for the business rules on small datasets, reproduced exactly."""
 
 from decimal import Decimal as D
 

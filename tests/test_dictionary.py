@@ -1,3 +1,5 @@
+import pytest
+
 from grainline.datasets import all_tables
 from grainline.plans.dictionary import data_dictionary
 
@@ -17,3 +19,18 @@ def test_dictionary_lists_every_table_column_and_view(spark, tiny):
     assert nulls[("order_items", "order_id")] == 0
     assert nulls[("customers", "email")] == spark.read.parquet(f"{tiny}/customers.parquet").where(
         "email IS NULL").count()
+
+
+def test_tables_of_users_stay_as_they_are(spark, tiny, tmp_path):
+    for database in ("shop", "grainline_shop"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{tmp_path}/{database}'")
+    spark.sql("CREATE TABLE shop.customers USING parquet AS SELECT 42 AS mine")
+    data_dictionary(spark, tiny)
+    assert spark.table("shop.customers").collect()[0].mine == 42
+    spark.sql("DROP TABLE grainline_shop.customers")
+    spark.sql("CREATE TABLE grainline_shop.customers USING parquet AS SELECT 43 AS mine")
+    with pytest.raises(ValueError, match="grainline_shop.customers"):
+        data_dictionary(spark, tiny)
+    assert spark.table("grainline_shop.customers").collect()[0].mine == 43
+    spark.sql("DROP TABLE grainline_shop.customers")
+    spark.sql("DROP TABLE shop.customers")

@@ -125,9 +125,9 @@ def test_dependency_and_split(spark, src, tmp_path):
     assert all(r["lossless"] for r in out)
 
 
-def test_deep_pages_use_the_distributed_ranking(spark, sf001, monkeypatch):
-    shallow = shop.top_customers_page(spark, sf001, n=25, offset=40).collect()
-    monkeypatch.setattr(shop, "TOP_K_PAGE_LIMIT", 10)
-    deep = shop.top_customers_page(spark, sf001, n=25, offset=40).collect()
-    assert sorted(map(tuple, deep)) == sorted(map(tuple, shallow))
-    assert [r["rank"] for r in sorted(deep, key=lambda r: r["rank"])] == list(range(41, 66))
+def test_pages_follow_the_whole_ranking(spark, sf001):
+    ranked = sorted(shop.customer_revenue(spark, sf001).collect(),
+                    key=lambda r: (r["revenue"] is None, -(r["revenue"] or 0), r["customer_id"]))
+    page = shop.top_customers_page(spark, sf001, n=25, offset=40).collect()
+    assert [(r["rank"], r["customer_id"]) for r in sorted(page)] == [
+        (at + 1, ranked[at]["customer_id"]) for at in range(40, 65)]

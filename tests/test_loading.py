@@ -84,8 +84,8 @@ def test_load_all_discovers_folders_and_isolates_failures(spark, sf001, tmp_path
     root = tmp_path / "datasets"
     write_bank(spark, str(root / "bank"))
     report = loading.load_all_datasets(spark, str(root), str(tmp_path / "wh")).collect()
-    assert {r["dataset"] for r in report} == {"bank"}
-    assert all(r["published"] for r in report)
+    assert {r["dataset"] for r in report if r["published"]} == {"bank"}
+    assert {r["dataset"] for r in report if not r["published"]} == {"shop", "clinic"}
     found = loading.discover_datasets(spark, sf001)
     assert found == ["shop", "bank", "clinic"]
     with pytest.raises(loading.LoadFailed):
@@ -105,3 +105,36 @@ def test_stopped_reload_is_never_current(spark, tmp_path):
     loading.reload_bank_dataset(spark, src, wh)
     latest = versioned.current_version(spark, wh, "bank")
     assert latest not in (first, half)
+
+
+def test_missing_tables_never_pass_for_success(spark, tmp_path):
+    with pytest.raises(loading.LoadFailed, match="shop.*bank.*clinic"):
+        loading.load_all_datasets(spark, str(tmp_path / "empty"), str(tmp_path / "wh"), raise_on_failure=True)
+    root = tmp_path / "part"
+    write_bank(spark, str(root))
+    (root / "merchants.parquet").rename(root / "elsewhere.parquet")
+    report = loading.load_all_datasets(spark, str(root), str(tmp_path / "wh"), dataset="bank").collect()
+    assert len(report) == 3 and not any(r["published"] for r in report)
+
+
+def test_each_delivery_of_events_is_appended_once(spark, tmp_path):
+    schema, warehouse = DATASETS["clinic"].table("appointment_events").extract_schema, str(tmp_path / "wh")
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name / "appointment_events.parquet"))
+        return sorted(map(tuple, loading.assign_event_ids(spark, str(tmp_path / name), warehouse).collect()))
+
+    first = deliver("one", [(5, 1, "created", "2024-01-01 08:00", None), (None, 1, "confirmed", "2024-01-02 08:00", None)])
+    assert [r[0] for r in first] == [5, 6]
+    second = deliver("two", [(None, 2, "created", "2023-01-01 08:00", "x")])
+    assert second == [*first, (7, 2, "created", "2023-01-01 08:00", "x")]
+    again = loading.assign_event_ids(spark, str(tmp_path / "one"), warehouse).collect()
+    assert sorted(map(tuple, again)) == second
+
+
+def test_one_reading_counts_rows_nulls_and_dates(spark, tmp_path):
+    from grainline.operators.integrity import row_faults
+    from grainline.sources.tables import read_table
+    write_bank(spark, str(tmp_path))
+    faults = row_faults(read_table(spark, str(tmp_path), "bank_transactions"), DATASETS["bank"].table("bank_transactions"))
+    assert faults._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
