@@ -33,8 +33,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text whose pieces are encoded together, and the most pieces
 # whose tokens a task remembers before it starts afresh. Both only bound memory.
-STRETCH_CHARS = 2_000_000
-REMEMBERED_PIECES = 400_000
+STRETCH_CHARS = 1_000_000
+REMEMBERED_PIECES = 150_000
 _END = -1
 _MERGED = -2
 
@@ -187,7 +187,7 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_column: str = "token_ids",
     at = encoded.columns.index(ids_column)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = _replay(vocabulary).ranks
+        ranks = parse_ranks(vocabulary)
         token = sorted(ranks, key=ranks.__getitem__).__getitem__
         for batch in batches:
             values = [b"".join(map(token, ids.values.to_numpy().tolist() if ids.is_valid else ()))
