@@ -14,6 +14,7 @@ import base64
 import gc
 import heapq
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters of text whose pieces are encoded together, and the most pieces
 # whose tokens a task remembers before it starts afresh. Both only bound memory.
 STRETCH_CHARS = 1_000_000
-REMEMBERED_PIECES = 150_000
+REMEMBERED_PIECES = 300_000
 _END = -1
 _MERGED = -2
 
@@ -123,8 +124,9 @@ def _replay(vocabulary: bytes) -> MergeReplay:
 
 
 @lru_cache(maxsize=2)
-def _remembered(vocabulary: bytes, pattern: str) -> dict[str, list[int]]:
-    """Pieces already encoded in this Python worker, also by earlier tasks."""
+def _remembered(vocabulary: bytes, pattern: str) -> dict[str, bytes]:
+    """Pieces already encoded in this Python worker, also by earlier tasks, with
+    their ids as packed 32-bit integers."""
     return {}
 
 
@@ -140,14 +142,14 @@ def _stretches(texts: Iterator[str]) -> Iterator[list[str]]:
         yield stretch
 
 
-def encode_texts(texts: Iterable[str], vocabulary: bytes, known: dict[str, list[int]],
+def encode_texts(texts: Iterable[str], vocabulary: bytes, known: dict[str, bytes],
                  pattern: str = SPLIT_PATTERN) -> list[np.ndarray]:
     """The tokens of each text. ``known`` remembers pieces between calls."""
     split = regex.compile(pattern).findall
     pieces = [split(text) for text in texts]
     new = {p.encode(): p for p in set(chain.from_iterable(pieces)).difference(known)}
-    known.update((new[piece], ids) for piece, ids in _replay(vocabulary).encode(new).items())
-    return [np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32) for own in pieces]
+    known.update((new[piece], array("i", ids).tobytes()) for piece, ids in _replay(vocabulary).encode(new).items())
+    return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in pieces]
 
 
 def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",

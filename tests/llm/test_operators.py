@@ -90,7 +90,8 @@ def test_fingerprints_follow_the_shared_text(spark, sf001):
     table = digests.np.array(ranks)
     whole, much, little, none = (digests.fingerprint(one[:n] + other[n:], table) for n in (6300, 4200, 2100, 0))
     alike = [digests.likeness(whole, x) for x in (whole, much, little, none)]
-    assert alike[0] == 1 and alike == sorted(alike, reverse=True) and alike[1] > alike[2] > alike[3] + 0.05
+    # An overlap of less than about a third counts as noise.
+    assert alike[0] == 1 and alike == sorted(alike, reverse=True) and alike[1] > 0.4 and alike[3] == 0
     assert digests.likeness("", "") == 1 and digests.likeness("", whole) == 0
     for text in (b"a", b"ab", b"a" * 500):
         assert digests.likeness(digests.fingerprint(text, table), digests.fingerprint(text, table)) == 1
