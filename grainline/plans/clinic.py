@@ -8,7 +8,7 @@ value equals the wall-clock text and no session zone can shift it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.dates import month_start, strict_minute, weekday_sunday0
@@ -124,7 +124,39 @@ FROM s JOIN c ON s.appointment_id = c.appointment_id
 """
 
 
-def appointments_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def appointment_step_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps between consecutive lifecycle events of an appointment: how many,
+    and the exact median and longest time in minutes.
+
+    Events equal in appointment, type and time count once. Steps are counted per
+    length before the median, which then weighs lengths by their counts."""
+    events = (read_table(spark, source_dir, "appointment_events")
+              .select("appointment_id", "event_type", strict_minute("event_time").alias("t"))
+              .where(F.col("t").isNotNull()).distinct())
+    order = Window.partitionBy("appointment_id").orderBy("t", lifecycle_rank(F.col("event_type")), "event_type")
+    following = F.lead(F.struct("event_type", "t")).over(order)
+    lengths = (events.withColumn("next", following).where(F.col("next").isNotNull())
+               .groupBy(F.col("event_type").alias("from_event"), F.col("next.event_type").alias("to_event"),
+                        F.timestamp_diff("MINUTE", F.col("t"), F.col("next.t")).alias("minutes"))
+               .agg(F.count("*").alias("n")))
+    return lengths.groupBy("from_event", "to_event").agg(
+        F.sum("n").alias("n_steps"), F.percentile("minutes", 0.5, F.col("n")).alias("median_minutes"),
+        F.max("minutes").cast("long").alias("max_minutes"))
+
+
+APPOINTMENT_STEP_TIMES_SQL = f"""
+WITH e AS (SELECT DISTINCT appointment_id, event_type, {minute_sql('event_time')} AS t FROM appointment_events
+           WHERE {minute_sql('event_time')} IS NOT NULL),
+     s AS (SELECT event_type AS from_event, lead(event_type) OVER steps AS to_event,
+                  date_diff('minute', t, lead(t) OVER steps) AS minutes
+           FROM e WINDOW steps AS (PARTITION BY appointment_id ORDER BY t, {_RANK_SQL}, event_type))
+SELECT from_event, to_event, CAST(count(*) AS BIGINT) AS n_steps,
+       CAST(median(minutes) AS DOUBLE) AS median_minutes, CAST(max(minutes) AS BIGINT) AS max_minutes
+FROM s WHERE minutes IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def appointments_by_month(spark:SparkSession, source_dir: str) -> DataFrame:
     """Appointments per month of their schedule and per status as written."""
     appointments = read_table(spark, source_dir, "appointments")
     return appointments.groupBy(
