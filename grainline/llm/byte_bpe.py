@@ -36,8 +36,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # whose tokens a task remembers before it starts afresh. Both only bound memory.
 STRETCH_CHARS = 1_000_000
 REMEMBERED_PIECES = 300_000
+# From this many positions on, a merge is applied to all of them at once.
+MANY_POSITIONS = 48
 _END = -1
 _MERGED = -2
+_NONE = -1
 
 
 class MergeReplay:
@@ -45,67 +48,97 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_ids = [ranks[bytes([b])] for b in range(256)]
-        self.pairs = {}
+        self.bytes_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left << 32 | right] = rank
+                    pairs[left << 32 | right] = rank
+        self.pairs = pairs
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.made = np.array([pairs[key] for key in self.keys.tolist()], np.int64)
 
-    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """The tokens of each distinct piece."""
+    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The tokens of each distinct piece, as packed 32-bit integers."""
         known, rest = {}, []
         for piece in pieces:
             if piece in self.ranks:
-                known[piece] = [self.ranks[piece]]
+                known[piece] = array("i", [self.ranks[piece]]).tobytes()
             else:
                 rest.append(piece)
-        tokens = [_END]
-        for piece in rest:
-            tokens += map(self.bytes_ids.__getitem__, piece)
-            tokens.append(_END)
+        # One long row of tokens, with a mark before, between and after the pieces.
+        marks = np.cumsum([0, *(len(piece) + 1 for piece in rest)])
+        tokens = np.zeros(marks[-1] + 1, np.int64)
+        tokens[marks] = _END
+        tokens[tokens != _END] = self.bytes_ids[np.frombuffer(b"".join(rest), np.uint8)]
         self._merge(tokens)
-        position = 1
-        for piece in rest:
-            end = position + len(piece)
-            known[piece] = [t for t in tokens[position:end] if t != _MERGED]
-            position = end + 1
+        left = tokens[tokens != _MERGED].astype(np.int32)
+        packed, marks = left.tobytes(), (4 * np.flatnonzero(left == _END)).tolist()
+        known.update((piece, packed[start + 4:end]) for piece, start, end in zip(rest, marks, marks[1:]))
         return known
 
-    def _merge(self, tokens: list[int]) -> None:
-        """Apply all merges in place. A merged token stands at its first byte."""
-        pairs = self.pairs
-        before = list(range(-1, len(tokens) - 1))
-        after = list(range(1, len(tokens) + 1))
+    def _formed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair can form, or ``_NONE``."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.made[at], _NONE)
+
+    def _merge(self, tokens: np.ndarray) -> None:
+        """Apply all merges in place. A merged token stands at its first byte.
+
+        A merge with many positions is applied to all of them at once, one with
+        few in a loop; both work on the same memory."""
+        before, after = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
         # The token that each position and the one after it can form.
-        forms = [pairs.get(left << 32 | right) for left, right in zip(tokens, tokens[1:])]
-        forms.append(None)
+        forms = np.append(self._formed(tokens[:-1], tokens[1:]), _NONE)
         index = defaultdict(list)
-        for at, merged in enumerate(forms):
-            if merged is not None:
-                index[merged].append(at)
-        waiting = list(index)
-        heapq.heapify(waiting)
+        waiting = []
+
+        def enter(positions: Iterable[int], ranks: Iterable[int]) -> None:
+            for at, rank in zip(positions, ranks):
+                if rank != _NONE:
+                    if rank not in index:
+                        heapq.heappush(waiting, rank)
+                    index[rank].append(at)
+
+        enter(range(len(forms)), forms.tolist())
+        one_by_one = tuple(map(memoryview, (tokens, before, after, forms)))
         while waiting:
             rank = heapq.heappop(waiting)
-            for at in sorted(index.pop(rank)):
-                if forms[at] != rank:
-                    continue
-                gone = after[at]
-                following, previous = after[gone], before[at]
-                tokens[at], tokens[gone], forms[gone] = rank, _MERGED, None
-                after[at], before[following] = following, at
-                forms[previous] = left = pairs.get(tokens[previous] << 32 | rank)
-                if left is not None:
-                    if left not in index:
-                        heapq.heappush(waiting, left)
-                    index[left].append(previous)
-                forms[at] = right = pairs.get(rank << 32 | tokens[following])
-                if right is not None:
-                    if right not in index:
-                        heapq.heappush(waiting, right)
-                    index[right].append(at)
+            places = index.pop(rank)
+            if len(places) < MANY_POSITIONS:
+                enter(*self._merge_few(rank, sorted(places), *one_by_one))
+                continue
+            at = np.sort(places)
+            at = at[forms[at] == rank]
+            gone = after[at]
+            if (gone[:-1] == at[1:]).any():  # as in "aaa", where one merge takes the other's token
+                enter(*self._merge_few(rank, at.tolist(), *one_by_one))
+                continue
+            following = after[gone]
+            tokens[at], tokens[gone], forms[gone] = rank, _MERGED, _NONE
+            after[at], before[following] = following, at
+            touched = np.unique(np.concatenate([before[at], at]))
+            forms[touched] = new = self._formed(tokens[touched], tokens[after[touched]])
+            enter(touched.tolist(), new.tolist())
+
+    def _merge_few(self, rank: int, places: list[int], tokens: memoryview, before: memoryview,
+                   after: memoryview, forms: memoryview) -> tuple[list[int], list[int]]:
+        """Merge at ``places`` in order; returns positions and the tokens they can form now."""
+        pairs, positions, new = self.pairs, [], []
+        for at in places:
+            if forms[at] != rank:
+                continue
+            gone = after[at]
+            following, previous = after[gone], before[at]
+            tokens[at], tokens[gone], forms[gone] = rank, _MERGED, _NONE
+            after[at], before[following] = following, at
+            forms[previous] = left = pairs.get(tokens[previous] << 32 | rank, _NONE)
+            forms[at] = right = pairs.get(rank << 32 | tokens[following], _NONE)
+            positions += previous, at
+            new += left, right
+        return positions, new
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -148,7 +181,7 @@ def encode_texts(texts: Iterable[str], vocabulary: bytes, known: dict[str, bytes
     split = regex.compile(pattern).findall
     pieces = [split(text) for text in texts]
     new = {p.encode(): p for p in set(chain.from_iterable(pieces)).difference(known)}
-    known.update((new[piece], array("i", ids).tobytes()) for piece, ids in _replay(vocabulary).encode(new).items())
+    known.update((new[piece], ids) for piece, ids in _replay(vocabulary).encode(new).items())
     return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in pieces]
 
 
