@@ -16,7 +16,7 @@ import heapq
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -185,15 +185,12 @@ def encode_texts(texts: Iterable[str], vocabulary: bytes, known: dict[str, bytes
     return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in pieces]
 
 
-def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
-           out: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with the token ids of each text in ``out``, replacing a column of
-    that name. Special tokens are never produced: their strings are ordinary
-    text. Null and empty texts have no tokens."""
-    docs = docs.drop(out)
-    at = docs.columns.index(text_column)
+Batches = Iterator[pa.RecordBatch]
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _encoding(vocabulary: bytes, at: int, out: str, pattern: str) -> Callable[[Batches], Batches]:
+    """Adds the ids of the texts in column ``at`` to each batch, as ``out``."""
+    def encoded(batches: Batches) -> Batches:
         known = _remembered(vocabulary, pattern)
         # Millions of small lists without cycles: looking for any takes longer than the merges.
         gc.disable()
@@ -210,18 +207,12 @@ def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
                     known.clear()
         gc.enable()
 
-    schema = T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(encoded, schema)
-
+    return encoded
 
-def decode(encoded: DataFrame, vocabulary: bytes, ids_column: str = "token_ids",
-           out: str = "decoded") -> DataFrame:
-    """``encoded`` with the bytes that the ids stand for in ``out``. They are
-    UTF-8 when the ids encode a whole text. Null ids give no bytes."""
-    encoded = encoded.drop(out)
-    at = encoded.columns.index(ids_column)
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoding(vocabulary: bytes, at: int, out: str) -> Callable[[Batches], Batches]:
+    """Adds the bytes of the ids in column ``at`` to each batch, as ``out``."""
+    def decoded(batches: Batches) -> Batches:
         ranks = parse_ranks(vocabulary)
         token = sorted(ranks, key=ranks.__getitem__).__getitem__
         for batch in batches:
@@ -230,7 +221,42 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_column: str = "token_ids",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())],
                                              [*batch.schema.names, out])
 
-    return encoded.mapInArrow(joined, T.StructType([*encoded.schema.fields, T.StructField(out, T.BinaryType())]))
+    return decoded
+
+
+def _with(rows: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([*rows.schema.fields, *[T.StructField(*field) for field in fields]])
+
+
+def encode(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
+           out: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with the token ids of each text in ``out``, replacing a column of
+    that name. Special tokens are never produced: their strings are ordinary
+    text. Null and empty texts have no tokens."""
+    docs = docs.drop(out)
+    return docs.mapInArrow(_encoding(vocabulary, docs.columns.index(text_column), out, pattern),
+                           _with(docs, (out, T.ArrayType(T.IntegerType()))))
+
+
+def decode(encoded: DataFrame, vocabulary: bytes, ids_column: str = "token_ids",
+           out: str = "decoded") -> DataFrame:
+    """``encoded`` with the bytes that the ids stand for in ``out``. They are
+    UTF-8 when the ids encode a whole text. Null ids give no bytes."""
+    encoded = encoded.drop(out)
+    return encoded.mapInArrow(_decoding(vocabulary, encoded.columns.index(ids_column), out),
+                              _with(encoded, (out, T.BinaryType())))
+
+
+def round_trip(docs: DataFrame, vocabulary: bytes, text_column: str = "text",
+               pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``token_ids`` as from ``encode`` and ``decoded`` as from
+    ``decode``, both made in one pass: half as many Python workers are needed, and
+    the ids cross over to them only once."""
+    docs = docs.drop("token_ids", "decoded")
+    encoded = _encoding(vocabulary, docs.columns.index(text_column), "token_ids", pattern)
+    decoded = _decoding(vocabulary, len(docs.columns), "decoded")
+    return docs.mapInArrow(lambda batches: decoded(encoded(batches)),
+                           _with(docs, ("token_ids", T.ArrayType(T.IntegerType())), ("decoded", T.BinaryType())))
 
 
 def _default_vocabulary(folder: str | None) -> bytes:
@@ -241,7 +267,7 @@ def tokenized_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """``docs`` with ``token_ids`` and ``n_tokens``, each round trip verified:
     ``decodes`` is true where the ids give back the very bytes of the text."""
     vocabulary = _default_vocabulary(tokenizer_dir)
-    return (decode(encode(docs, vocabulary), vocabulary)
+    return (round_trip(docs, vocabulary)
             .withColumn("n_tokens", F.size("token_ids").cast("long"))
             .withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
             .drop("decoded"))
@@ -252,8 +278,7 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     decoded from them, to compare runs and vocabularies without the ids."""
     vocabulary = _default_vocabulary(tokenizer_dir)
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    encoded = encode(docs, vocabulary).select("doc_id", "token_ids")
-    return decode(encoded, vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

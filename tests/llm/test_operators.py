@@ -44,6 +44,21 @@ def test_tokens_equal_those_of_each_text_alone(spark, odd):
     docs = odd.unionByName(spark.createDataFrame([(i, t, None, 0, 0) for i, t in enumerate(noise)], SCHEMA))
     for row in byte_bpe.tokenized_documents(docs).collect():
         assert row.token_ids == plain.encode_ordinary(row.text or "") and row.decodes
+    for row in byte_bpe.decode(byte_bpe.encode(odd, vocabulary), vocabulary).collect():
+        assert row.token_ids == plain.encode_ordinary(row.text or "") and row.decoded.decode() == (row.text or "")
+
+
+def test_merges_at_many_positions_equal_those_at_few(monkeypatch):
+    ranks = byte_bpe.parse_ranks(byte_bpe._default_vocabulary(None))
+    rng = random.Random(4)
+    pieces = {"".join(rng.choices(letters, k=rng.randint(1, 40))).encode()
+              for letters in ("a", "ab", "the rain", "é-=") for _ in range(100)}
+    replay = byte_bpe.MergeReplay(ranks)
+    want = replay.encode(pieces)
+    for many in (1, 10**9):
+        monkeypatch.setattr(byte_bpe, "MANY_POSITIONS", many)
+        assert replay.encode(pieces) == want
+    assert replay.encode([]) == {}
 
 
 def test_mix_comes_near_its_targets(spark, odd):
