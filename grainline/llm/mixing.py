@@ -167,9 +167,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Only the one document of a source at which its last round ends is taken in
     part; it counts whole if at least half its words are. Rows that share an id,
-    null included, are repeated alike."""
+    null included, are repeated alike. Documents without words have nothing to
+    take, so they are left out."""
     repeats = (mix(docs).groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_repeats"))
+               .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_repeats"))
                .where("_repeats > 0"))
     return (docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
