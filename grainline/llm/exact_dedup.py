@@ -49,45 +49,59 @@ def _is_set() -> Column:
     return F.coalesce(F.getbit(value, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
 
 
+def _suspects_marked(docs: DataFrame, text_column: str) -> DataFrame:
+    """``docs`` with ``_spaced``, ``_length``, ``_prefix`` and ``_suspect``: whether
+    another row may have the same text."""
+    keyed = (docs.withColumn("_spaced", single_spaced(F.col(text_column)))
+             .withColumn("_length", F.length("_spaced"))
+             .withColumn("_prefix", F.xxhash64(F.left("_spaced", F.lit(PREFIX_CHARS)))))
+    shared = _shared_prefixes(keyed.select("_length", "_prefix"))
+    return (keyed.withColumn("_bit", _bit()).withColumn("_row", _bitmap_row())
+            .join(F.broadcast(shared), "_row", "left")
+            .withColumn("_suspect", _is_set())
+            .drop("_bit", "_row", "_bitmap"))
+
+
 def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without their text, with ``keep_id``, ``group_size``
     and ``kept``.
 
     ``keep_id`` is the smallest id among the rows of equal text, ``group_size``
-    their number, and ``kept`` tells whether the row is the one that stays.
-    Null texts equal empty ones. Null ids are never the smallest unless the
-    group has no other; then its rows all stay. Rows that repeat an id and its
-    text share one verdict. Columns of ``docs`` with the three names are
+    their number, and ``kept`` tells whether the row is the one that stays. That
+    is one row of each group: the one with the smallest id, or any one of those
+    that share it. Null texts equal empty ones. Null ids are never the smallest
+    unless the group has no other. Columns of ``docs`` with the three names are
     replaced. An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
-    keyed = (docs.drop("keep_id", "group_size", "kept")
-             .withColumn("_spaced", single_spaced(F.col(text_column)))
-             .withColumn("_length", F.length("_spaced"))
-             .withColumn("_prefix", F.xxhash64(F.left("_spaced", F.lit(PREFIX_CHARS)))))
-    suspects = _shared_prefixes(keyed.select("_length", "_prefix"))
     # A text that shares no prefix is alone; a key of its own spreads such rows evenly.
-    alone = F.concat(F.lit("alone "), F.xxhash64(id_column, "_length", "_prefix").cast("string"))
-    hashed = (keyed.withColumn("_bit", _bit()).withColumn("_row", _bitmap_row())
-              .join(F.broadcast(suspects), "_row", "left")
-              .withColumn("_key", F.when(_is_set(), F.sha2("_spaced", 256)).otherwise(alone))
-              .drop(text_column, "_spaced", "_length", "_prefix", "_bit", "_row", "_bitmap")
-              # Narrow from here on, and read twice.
+    alone = F.concat(F.lit("alone "), F.col("_number").cast("string"))
+    hashed = (_suspects_marked(docs.drop("keep_id", "group_size", "kept"), text_column)
+              .withColumn("_number", F.monotonically_increasing_id())
+              .withColumn("_key", F.when(F.col("_suspect"), F.sha2("_spaced", 256)).otherwise(alone))
+              .drop(text_column, "_spaced", "_length", "_prefix", "_suspect")
+              # Narrow from here on, and read twice; the numbers of the rows are settled here.
               .checkpoint())
-    groups = (hashed.groupBy("_key")
-              .agg(F.min(id_column).alias("keep_id"), F.count("*").alias("group_size")))
+    first = F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "_number"))
+    groups = hashed.groupBy("_key").agg(first.alias("_first"), F.count("*").alias("group_size"))
     # Adaptive execution splits the partition of a group that holds a large share of the rows.
     return (hashed.join(groups, "_key")
-            .withColumn("kept", F.col(id_column).eqNullSafe(F.col("keep_id")))
-            .drop("_key"))
+            .withColumn("keep_id", F.col("_first.id"))
+            .withColumn("kept", F.col("_number") == F.col("_first._number"))
+            .select(*[c for c in hashed.columns if c not in ("_key", "_number")], "keep_id", "group_size", "kept"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, the one with the smallest id,
-    with the columns of ``docs``. Rows without an id are kept, since nothing can
-    name them."""
-    dropped = exact_groups(docs.select("doc_id", "text")).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of equal texts, the one with the smallest id, with the
+    columns of ``docs``. A row without an id stays only if no copy has one.
+
+    Texts that no other row may share stay where they are. Of the others, each
+    task passes on one row of a group at most."""
+    marked = _suspects_marked(docs.withColumn("_whole", F.struct(*docs.columns)), "text")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text")
+    first = (marked.where("_suspect").groupBy(F.sha2("_spaced", 256))
+             .agg(F.min_by("_whole", rank).alias("_whole")))
+    return marked.where(~F.col("_suspect")).select("_whole").unionByName(first.select("_whole")).select("_whole.*")
 
 
 def exact_copy_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +120,7 @@ WITH spaced AS (
 SELECT doc_id,
        min(doc_id) OVER (PARTITION BY spaced) AS keep_id,
        count(*) OVER (PARTITION BY spaced) AS group_size,
-       doc_id = min(doc_id) OVER (PARTITION BY spaced) AS kept,
+       row_number() OVER (PARTITION BY spaced ORDER BY doc_id NULLS LAST) = 1 AS kept,
        sha256(spaced) AS text_sha256
 FROM spaced
 """

@@ -64,14 +64,20 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id`` and ``fingerprint`` (a signed long) of every row."""
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string"))
+    return _with_fingerprints(rows)
+
+
+def _with_fingerprints(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``fingerprint`` in place of the last column, a text."""
+    schema = rows.select(rows.columns[:-1]).schema.add("fingerprint", "long")
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([simhash(text) for text in utf8(batch.column(1))], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            values = np.array([simhash(text) for text in utf8(batch.columns[-1])], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values.view(np.int64))], schema.names)
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string"))
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    return rows.mapInArrow(hashed, schema)
 
 
 def _signed(value: int) -> int:
@@ -135,6 +141,15 @@ def near_links(distinct: DataFrame, compared_at_once: int = COMPARED_AT_ONCE) ->
     return verified.unionByName(stars).where("a <> b").distinct()
 
 
+def _components_of(hashed: DataFrame) -> DataFrame:
+    """``fingerprint``, the ``component`` it belongs to and ``first_id``, the smallest
+    id that has it, for each distinct fingerprint of ``hashed``."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    reached = components(near_links(distinct.select("fingerprint")))
+    return (distinct.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per row.
 
@@ -146,21 +161,27 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     shared_dir(docs.sparkSession)
     hashed = fingerprints(docs, id_column, text_column).checkpoint()
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    reached = components(near_links(distinct.select("fingerprint")))
-    rooted = (distinct.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
+    rooted = _components_of(hashed)
     names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (hashed.join(rooted.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id.
-
-    Rows without an id are kept, since nothing can name them."""
-    dropped = near_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each component, the one with the smallest id, with the columns of
+    ``docs``. A row without an id stays only if no other of its component has one.
+
+    The rows are numbered and written first: ids may be missing or repeated, and
+    a number given anew at each reading could name another row."""
+    rows = written(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    hashed = _with_fingerprints(rows.select("_number", F.col("doc_id").cast("long").alias("doc_id"),
+                                            F.col("text").cast("string"))).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number")
+    firsts = hashed.groupBy("fingerprint").agg(F.min(rank).alias("_first"))
+    kept = (firsts.join(_components_of(hashed), "fingerprint").groupBy("component")
+            .agg(F.min("_first").alias("_first")).select("_first._number"))
+    dropped = hashed.select("_number").join(kept, "_number", "left_anti")
+    return rows.join(dropped, "_number", "left_anti").select(docs.columns)
 
 
 def near_copy_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,8 +113,9 @@ def with_features(docs: DataFrame, kept: list[str], lexicon: dict[str, float]) -
     return docs.select(*kept, "text").mapInArrow(described, schema)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """``doc_id`` and ``score``, the probability that it is toxic, of every document.
+def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", kept: str = "doc_id") -> DataFrame:
+    """The column ``kept`` and ``score``, the probability that it is toxic, of every
+    document.
 
     ``labels`` holds the labels to learn from (``doc_id`` and a column of 0 and
     1); at most 20,000 are used. The text is the only input of a score: equal
@@ -129,9 +130,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
     grows = F.pmod("order", F.lit(3)) > 0
     share, fewest = examples.agg(
         F.avg("label"), F.least(*[F.count_distinct(F.when(part, F.col("label"))) for part in (grows, ~grows)])).first()
-    rows = with_features(docs, ["doc_id"], lexicon)
+    rows = with_features(docs, [kept], lexicon)
     if fewest < 2:
-        return rows.select("doc_id", F.lit(float(share or 0)).alias("score"))
+        return rows.select(kept, F.lit(float(share or 0)).alias("score"))
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=SEED)
@@ -142,7 +143,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
 
     calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="score").fit(
         with_margin(examples.where(~grows)).select("_margin", "label"))
-    return calibration.transform(with_margin(rows).select("doc_id", "_margin")).select("doc_id", "score")
+    return calibration.transform(with_margin(rows).select(kept, "_margin")).select(kept, "score")
 
 
 HELD_OUT = {"modulus": 5, "remainder": 0}
@@ -159,7 +160,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that do not count as toxic. Rows without an id are
-    kept, since nothing can name them."""
-    rejected = score_toxicity(docs, labels).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that do not count as toxic. Each is judged by its own
+    text, whether or not others share its id."""
+    scored = score_toxicity(docs.withColumn("_whole", F.struct(*docs.columns)), labels, kept="_whole")
+    return scored.where(F.col("score") < THRESHOLD).select("_whole.*")

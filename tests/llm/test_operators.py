@@ -27,9 +27,9 @@ def odd(spark):
 
 
 def test_exact_groups(spark, odd, sf001):
-    rows = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_groups(odd).collect()}
-    assert rows == {(3, 1, 2, False), (1, 1, 2, True), (7, 5, 3, False), (5, 5, 3, True),
-                    (None, None, 1, True), (9, 9, 1, True)}
+    rows = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_groups(odd).collect())
+    assert rows == Counter([(3, 1, 2, False), (1, 1, 2, True), (7, 5, 3, False), (5, 5, 3, True), (5, 5, 3, False),
+                            (None, None, 1, True), (9, 9, 1, True)])
     want = duck(sf001).sql(exact_dedup.EXACT_COPY_REPORT_SQL).fetchall()
     assert_same_rows(exact_dedup.exact_copy_report(spark, sf001).collect(), want, "exact copies")
     assert exact_dedup.exact_groups(odd.limit(0)).count() == 0

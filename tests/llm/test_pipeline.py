@@ -1,9 +1,14 @@
 """The training mix from raw documents to tokens. All texts here are made up for the tests."""
 
-from collections import Counter
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from grainline.llm import mixing
+from grainline.llm import mixing, toxicity
+from grainline.llm.exact_dedup import drop_exact_copies
+from grainline.llm.simhash import drop_near_copies
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string"
@@ -19,3 +24,28 @@ def test_documents_without_words_are_no_part_of_the_mix(spark):
 def test_run_on_odd_rows(spark):
     rows = corpus_pipeline.run(spark, data_dir("odd")).select("text", "n_tokens", "decodes").collect()
     assert rows and all(r.text.strip() and r.n_tokens and r.decodes for r in rows)
+
+
+@pytest.mark.parametrize("drop_copies", [drop_exact_copies, drop_near_copies])
+def test_one_row_of_each_group_stays(spark, drop_copies):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(5)]
+    rows = [(1, texts[0], "a"), (2, texts[0], "b"), (2, texts[1], "a"), (None, texts[1], "a"),
+            (None, texts[2], None), (None, texts[2], None), (4, texts[3], "a"), (5, None, "a"), (5, "", "a")]
+    # Loaded twice, so every row has a copy with the same id.
+    docs = spark.createDataFrame(rows * 2 + [(4, texts[4], "a")], SCHEMA).repartition(3)
+    got = drop_copies(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text or "", r.source) for r in got.collect()), key=str) == sorted(
+        [(1, texts[0], "a"), (2, texts[1], "a"), (None, texts[2], None), (4, texts[3], "a"), (4, texts[4], "a"),
+         (5, "", "a")], key=str)
+    assert drop_copies(docs.limit(0)).count() == 0
+
+
+def test_toxic_rows_go_by_their_own_text(spark, monkeypatch):
+    def scores(docs, labels, kept):
+        return docs.select(kept, F.contains("text", F.lit("rude")).cast("double").alias("score"))
+
+    monkeypatch.setattr(toxicity, "score_toxicity", scores)
+    docs = spark.createDataFrame([(1, "rude", "a"), (1, "kind", "a"), (None, "rude", "b"), (None, "kind", "b")], SCHEMA)
+    assert sorted(map(tuple, toxicity.drop_toxic(docs, None).collect()), key=str) == [(1, "kind", "a"), (None, "kind", "b")]
