@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -148,6 +149,22 @@ def test_dialogue_from_each_side(spark):
     assert [bob.text[m.start:m.end] for m in bob.mask] == ["Yo<|end|>\n"]
 
 
+def test_no_part_of_a_dialogue_is_longer_than_64_turns(spark):
+    rows = [(conv, turn, "ann" if i % 2 else "bob", f"<{conv}:{turn}:{i}>")
+            for conv, numbers in ((None, (0, 1, None)), (1, (None,)), (2, (5, 2_000, 90_000))) for turn in numbers
+            for i in range(100)]
+    turns = spark.createDataFrame(rows * 2, "conv_id long, turn int, role string, text string").repartition(5)
+    got = chat.perspectives(turns).where("perspective = 'ann'").orderBy("part").collect()
+    for conv, n in ((None, 300), (1, 100), (2, 300)):
+        parts = [r for r in got if r.conv_id == conv]
+        assert [r.part for r in parts] == list(range(-(-n // 64)))
+        assert [r.n_turns for r in parts] == [64] * (n // 64) + [n % 64]
+        said = re.findall("<[^|<>]+:[^|<>]+:[^|<>]+>", "".join(r.text for r in parts))
+        assert sorted(said) == sorted(text for c, _, _, text in rows if c == conv)
+        numbers = [float("inf") if s.split(":")[1] == "None" else int(s.split(":")[1]) for s in said]
+        assert numbers == sorted(numbers)
+
+
 def test_rules_and_urls(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1?x", "https://example.org/en/12#top", "http://x.org", "http://x.org/",
             "http://notorg/", "ftp://shop.com/fr/a", "ftp://shop.com/de/a", "http://shop.net/en/1"]
