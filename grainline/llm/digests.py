@@ -5,7 +5,8 @@ Among any 64 neighbouring windows the rarest gets a vote, and the windows with
 many votes are the features of the text: they are chosen by their content alone,
 so a passage gives the same ones wherever it stands. The features go into a
 chain of Bloom filters of 2,048 bits with 160 features each. Two texts are alike
-as far as the bits of their filters overlap beyond chance.
+as far as the bits of their filters overlap beyond chance. A passage may start
+anywhere in a filter, so what one filter shares with several is added up.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ LEAST_ENTROPY = 100
 FILTER_BITS = 2_048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
-# Of the overlap that chance does not explain, this share counts for nothing.
-NOISE = 0.3
+# How often two texts with nothing in common may seem to share a passage.
+FALSE_FINDS = 0.01
 _SCALE = 1 << 20
 _MIX = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) & (2 ** 64 - 1) for i in range(8)], np.uint64)
 
@@ -103,18 +104,33 @@ def fingerprint(text: bytes, ranks: np.ndarray) -> str:
 
 def likeness(one: str | None, other: str | None) -> float:
     """From 0 (no more in common than chance) to 1 (the shorter is contained in
-    the other). Each filter of the shorter chain meets its best match; filters
-    weigh by their bits. Two empty texts are alike, an empty and another not."""
-    if not one or not other:
+    the other): the share of the shorter text's features that the other has.
+
+    Every feature is in one filter of a chain only, so the features that a filter
+    shares with each filter of the other chain add up. Only overlaps too large for
+    chance count, and those next to them, where a passage goes on. By Bernstein's
+    bound that takes about a tenth of a filter's features between short texts, and
+    more the more pairs of filters there are. Two empty texts are alike, an empty
+    and another not."""
+    if not one or not other or one == other:
         return float((one or "") == (other or ""))
     short, long = sorted((np.unpackbits(np.frombuffer(base64.b64decode(f), np.uint8))
-                          .reshape(-1, FILTER_BITS).astype(np.float32) for f in (one, other)), key=len)
+                          .reshape(-1, FILTER_BITS).astype(np.float32) for f in (one, other)), key=np.sum)
     own, theirs = short.sum(axis=1)[:, None], long.sum(axis=1)[None, :]
-    least = np.minimum(own, theirs)
+    both = short @ long.T
     chance = own * theirs / FILTER_BITS
-    floor = chance + NOISE * (least - chance)
-    scores = np.clip((short @ long.T - floor) / np.maximum(least - floor, 1e-6), 0, 1).max(axis=1)
-    return float((scores * own[:, 0]).sum() / own.sum())
+    variance = chance * (1 - own / FILTER_BITS) * (1 - theirs / FILTER_BITS)
+    odds = np.log(both.size / FALSE_FINDS)
+    found = both - chance > odds / 3 + np.sqrt((odds / 3) ** 2 + 2 * odds * variance)
+    counted = found.copy()
+    counted[:, 1:] |= found[:, :-1]
+    counted[:, :-1] |= found[:, 1:]
+    # The bits of shared features, when all others overlap by chance.
+    bits = np.clip((both - chance) * FILTER_BITS / np.maximum(FILTER_BITS + both - own - theirs, 1), 0, own)
+    # Features set fewer new bits the fuller a filter is.
+    shared = np.where(counted, -np.log1p(-bits / FILTER_BITS), 0).sum(axis=1)
+    whole = -np.log1p(-own[:, 0] / FILTER_BITS)
+    return float(np.minimum(shared, whole).sum() / whole.sum())
 
 
 def entropy_ranks(docs: DataFrame, text_column: str = "text") -> list[int]:

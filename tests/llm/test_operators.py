@@ -106,13 +106,30 @@ def test_fingerprints_follow_the_shared_text(spark, sf001):
     table = digests.np.array(ranks)
     whole, much, little, none = (digests.fingerprint(one[:n] + other[n:], table) for n in (6300, 4200, 2100, 0))
     alike = [digests.likeness(whole, x) for x in (whole, much, little, none)]
-    # An overlap of less than about a third counts as noise.
     assert alike[0] == 1 and alike == sorted(alike, reverse=True) and alike[1] > 0.4 and alike[3] == 0
+    assert alike[1:3] == pytest.approx([2 / 3, 1 / 3], abs=0.1)
     assert digests.likeness("", "") == 1 and digests.likeness("", whole) == 0
     for text in (b"a", b"ab", b"a" * 500):
         assert digests.likeness(digests.fingerprint(text, table), digests.fingerprint(text, table)) == 1
 
 
+def test_likeness_does_not_depend_on_where_a_passage_stands(spark):
+    rng = random.Random(9)
+    one, other = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(6_000)).encode() for _ in range(2))
+    table = digests.np.array(digests.entropy_ranks(spark.createDataFrame([(one.decode(),)], "text string")))
+
+    def alike(a, b):
+        return digests.likeness(digests.fingerprint(a, table), digests.fingerprint(b, table))
+
+    assert len(digests.features(digests.np.frombuffer(one, digests.np.uint8), table)) > 4 * digests.FEATURES_PER_FILTER
+    for shift in range(500, 8_000, 500):
+        assert alike(one, other[:shift] + one) > 0.95
+        assert alike(one[shift:shift + 5_000], one) > 0.9
+        assert alike(one[shift:shift + 5_000], other) == 0
+        # A passage that fills a fifth of the text.
+        assert alike(other[:20_000] + one[shift:shift + 5_000], one) == pytest.approx(0.2, abs=0.07)
+
+
 def entropy(window):
     return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
