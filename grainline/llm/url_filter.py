@@ -122,8 +122,9 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES, id_column: str = "
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     features = lexical_features(url)
 
+    # Each URL once: a page crawled many times would crowd out the others.
     examples = written(
-        judged.where(F.col("rule").isNotNull())
+        judged.where(F.col("rule").isNotNull()).select("url", "host", "path", "rule").distinct()
         .select("host", (verdicts[F.col("rule")] == "block").cast("double").alias("label"),
                 F.xxhash64("url").alias("_order"), *[c.alias(n) for n, c in features.items()])
         .orderBy("_order", "host").limit(MAX_EXAMPLES), "url-examples")

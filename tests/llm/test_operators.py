@@ -192,3 +192,13 @@ def test_rules_and_urls(spark):
     assert (got[2].host, got[2].path, got[2].verdict) == ("a.example.org", "/es/1", "block")
     assert got[0].host == got[1].path == "" and all(r.verdict in ("allow", "block") for r in got.values())
     assert url_filter.judge(pages.limit(0)).count() == 0
+
+
+def test_repeated_urls_do_not_fill_the_examples(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_EXAMPLES", 8)
+    urls = [f"http://{name}/{i}" for i in range(4) for name in ("x.org", "shop.com/fr")] + ["http://shop.net/en/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    first = pages.where("url NOT LIKE '%.net%'").orderBy(F.xxhash64("url")).limit(1)
+    often = pages.unionByName(first.withColumn("url", F.explode(F.array_repeat("url", 20))))
+    once, more = ({r.page_id: r.block_score for r in url_filter.judge(p).collect()} for p in (pages, often))
+    assert once == more
