@@ -64,6 +64,7 @@ APPOINTMENT_EVENTS = TableSpec(
     foreign_keys=(ForeignKey("appointment_id", "appointments", "appointment_id"),),
     text_dates={"event_time": MINUTE},
     domains={"event_type": ("created", "confirmed", "checked_in", "cancelled", "no_show")},
+    key_assigned=True,
 )
 
 CLINIC = DatasetSpec(

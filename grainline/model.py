@@ -39,6 +39,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     text_dates: dict[str, str] = field(default_factory=dict)
     domains: dict[str, tuple] = field(default_factory=dict)
+    key_assigned: bool = False             # extracts may lack keys; the load gives new ones
 
     @property
     def key(self) -> str:

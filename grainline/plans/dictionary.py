@@ -16,6 +16,8 @@ from grainline.sources.tables import table_path
 
 # The databases of the dictionary start with this, apart from any a user may have.
 NAMESPACE = "grainline_"
+_MADE_BY = "grainline.made"
+PROPERTY = f"'{_MADE_BY}' = 'true'"
 
 VIEW_NOTES = {
     "orders_typed": "shop_orders with order_date read strictly as a date; unreadable dates are null",
@@ -41,34 +43,60 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _made_here(spark: SparkSession, name: str) -> bool:
+    return any(r["key"] == _MADE_BY for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def claim(spark: SparkSession, database: str, names: list[str]) -> list[str]:
+    """Those of ``names`` that the database holds already. All of them must be this
+    library's own; others stop the job and stay as they are. A property marks its
+    tables and views, so their comments may be reworded."""
+    present = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary and t.name in names]
+    foreign = [name for name in present if not _made_here(spark, f"{database}.{name}")]
+    if foreign:
+        raise ValueError(f"not made by this job, left unchanged: {database}.{', '.join(foreign)}")
+    return present
+
+
+def create_view(spark: SparkSession, name: str, statement: str, comment: str, columns: str = "") -> None:
+    """Create or replace a catalog view that ``claim`` recognises later."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {columns} COMMENT {_quote(comment)} TBLPROPERTIES ({PROPERTY}) "
+              f"AS {statement}")
+
+
+def register_dataset(spark: SparkSession, dataset: str, paths: dict[str, str], location: str) -> None:
+    """Point the tables of the database ``grainline_<dataset>`` at ``paths`` and
+    recreate its typed view. All carry their comments. A table that exists already is
+    moved to its new path in one step and stays readable throughout."""
+    spec, database = DATASETS[dataset], NAMESPACE + dataset
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location + '/' + dataset)}")
+    present = claim(spark, database, [*spec.table_names, spec.typed_view])
+    for t in spec.tables:
+        name, path = f"{database}.{t.name}", _quote(paths[t.name])
+        if t.name in present and spark.table(name).dtypes == [(c.name, c.dtype.simpleString()) for c in t.columns]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+            spark.sql(f"COMMENT ON TABLE {name} IS {_quote(t.grain)}")
+            spark.catalog.refreshTable(name)
+            continue
+        columns = ", ".join(f"{c.name} {c.dtype.simpleString()} COMMENT {_quote(c.comment)}" for c in t.columns)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {path} COMMENT {_quote(t.grain)} "
+                  f"TBLPROPERTIES ({PROPERTY})")
+    fact = spec.table(spec.typed_table)
+    select = ", ".join(
+        f"{_strict_sql(c.name, fact.text_dates[c.name])} AS {c.name}" if c.name in fact.text_dates
+        else c.name for c in fact.columns)
+    columns = ", ".join(f"{c.name} COMMENT {_quote(c.comment)}" for c in fact.columns)
+    create_view(spark, f"{database}.{spec.typed_view}", f"SELECT {select} FROM {database}.{fact.name}",
+                VIEW_NOTES[spec.typed_view], f"({columns})")
+
+
 def register_catalog(spark: SparkSession, source_dir: str, location: str | None = None) -> None:
-    """Create one database per dataset, ``grainline_<dataset>``, with its tables
-    and typed view, all carrying their comments. Tables are external: they point
-    at the extracts. A table or view in the way that does not carry the comment
-    this job gives it is someone else's: the job stops and leaves it as it is."""
+    """Create one database per dataset, ``grainline_<dataset>``, whose tables are the
+    extracts in ``source_dir``."""
     location = location or scratch_path(spark, "catalog")
     for name, spec in DATASETS.items():
-        database = NAMESPACE + name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location + '/' + name)}")
-        own = {spec.typed_view: ("VIEW", VIEW_NOTES[spec.typed_view]), **{t.name: ("TABLE", t.grain) for t in spec.tables}}
-        present = {t.name: t.description for t in spark.catalog.listTables(database) if not t.isTemporary}
-        foreign = [n for n, (_, comment) in own.items() if n in present and present[n] != comment]
-        if foreign:
-            raise ValueError(f"not made by this job, left unchanged: {database}.{', '.join(foreign)}")
-        for made, (kind, _) in own.items():
-            if made in present:
-                spark.sql(f"DROP {kind} {database}.{made}")
-        for t in spec.tables:
-            spark.catalog.createTable(f"{database}.{t.name}", path=table_path(spark, source_dir, t.name),
-                                      source="parquet", schema=t.schema, description=t.grain)
-        fact = spec.table(spec.typed_table)
-        select = ", ".join(
-            f"{_strict_sql(c.name, fact.text_dates[c.name])} AS {c.name}" if c.name in fact.text_dates
-            else c.name for c in fact.columns)
-        columns = ", ".join(f"{c.name} COMMENT {_quote(c.comment)}" for c in fact.columns)
-        spark.sql(f"CREATE VIEW {database}.{spec.typed_view} ({columns}) "
-                  f"COMMENT {_quote(VIEW_NOTES[spec.typed_view])} "
-                  f"AS SELECT {select} FROM {database}.{fact.name}")
+        register_dataset(spark, name, {t: table_path(spark, source_dir, t) for t in spec.table_names}, location)
 
 
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainline.datasets import DATASETS
 from grainline.plans.bank import COMPLETED, SIGNED_NOTES
-from grainline.plans.dictionary import NAMESPACE, register_catalog
+from grainline.plans.dictionary import NAMESPACE, claim, create_view, register_catalog
 from grainline.plans.shop import FANOUT_NOTES
 from grainline.plans.sqltext import MONEY
 
@@ -59,22 +59,28 @@ ANALYSIS_VIEWS = {
 }
 
 
+COMMENT = "analysis view published by grainline"
+
+
+def create_views(spark: SparkSession, dataset: str) -> None:
+    """Create or replace the analysis views of ``dataset`` over its catalog tables. A
+    table or view of the same name that this library did not make stops it and stays
+    as it is."""
+    claim(spark, NAMESPACE + dataset, list(ANALYSIS_VIEWS[dataset]))
+    for name, statement in ANALYSIS_VIEWS[dataset].items():
+        create_view(spark, f"{NAMESPACE}{dataset}.{name}", statement, COMMENT)
+
+
+def view_names(dataset: str) -> list[str]:
+    return [*ANALYSIS_VIEWS[dataset], DATASETS[dataset].typed_view]
+
+
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the views of all three datasets; return the rows read back through
-    each name. Publishing again replaces them. A table or view of the same name
-    that this job did not make stops it and stays as it is."""
-    comment = "analysis view published by grainline"
+    """Publish the views of all three datasets over the extracts in ``source_dir``;
+    return the rows read back through each name. Publishing again replaces them."""
     register_catalog(spark, source_dir)
-    for dataset, views in ANALYSIS_VIEWS.items():
-        database = NAMESPACE + dataset
-        foreign = [t.name for t in spark.catalog.listTables(database)
-                   if not t.isTemporary and t.name in views and t.description != comment]
-        if foreign:
-            raise ValueError(f"not made by this job, left unchanged: {database}.{', '.join(foreign)}")
-        for name, statement in views.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} COMMENT '{comment}' AS {statement}")
-    names = [(dataset, name) for dataset, spec in DATASETS.items()
-             for name in (*ANALYSIS_VIEWS[dataset], spec.typed_view)]
+    for dataset in DATASETS:
+        create_views(spark, dataset)
     return spark.sql("\nUNION ALL\n".join(
         f"SELECT '{dataset}' AS dataset, '{name}' AS view_name, count(*) AS n_rows FROM {NAMESPACE}{dataset}.{name}"
-        for dataset, name in names))
+        for dataset in DATASETS for name in view_names(dataset)))

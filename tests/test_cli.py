@@ -18,4 +18,5 @@ def test_load_exits_with_failure_on_dirty_data(spark, tiny, tmp_path):
     assert main(["load", "--source", tiny, "--warehouse", str(tmp_path / "wh"), "--dataset", "bank"]) == 1
     clean = write_tables(spark, str(tmp_path / "clean" / "bank"), BANK)
     assert os.path.isdir(clean)
-    assert main(["load", "--source", str(tmp_path / "clean"), "--warehouse", str(tmp_path / "wh2")]) == 0
+    assert main(["load", "--source", str(tmp_path / "clean"), "--warehouse", str(tmp_path / "wh2"),
+                 "--dataset", "bank"]) == 0

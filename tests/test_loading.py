@@ -86,8 +86,6 @@ def test_load_all_discovers_folders_and_isolates_failures(spark, sf001, tmp_path
     report = loading.load_all_datasets(spark, str(root), str(tmp_path / "wh")).collect()
     assert {r["dataset"] for r in report if r["published"]} == {"bank"}
     assert {r["dataset"] for r in report if not r["published"]} == {"shop", "clinic"}
-    found = loading.discover_datasets(spark, sf001)
-    assert found == ["shop", "bank", "clinic"]
     with pytest.raises(loading.LoadFailed):
         loading.load_all_datasets(spark, sf001, str(tmp_path / "wh2"), dataset="clinic",
                                   raise_on_failure=True)
