@@ -14,6 +14,7 @@ non-zero sum is a row missing on one side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,15 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
         b.select(*cols, F.lit(-1).alias("_side")))
     unbalanced = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
     return unbalanced.limit(1).count() == 0
+
+
+def rejoined(parts: Sequence[DataFrame]) -> DataFrame:
+    """Join tables one after another on all columns they share with those before, null
+    matching null."""
+    joined = parts[0]
+    for part in parts[1:]:
+        shared = [c for c in part.columns if c in joined.columns]
+        other = part.toDF(*[f"_{c}" if c in shared else c for c in part.columns])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in shared])
+        joined = joined.join(other, same).drop(*[f"_{c}" for c in shared])
+    return joined

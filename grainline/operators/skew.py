@@ -3,7 +3,7 @@
 One key may hold a large share of the fact (one product on a tenth of all
 order lines, one account with a large part of the ledger). A plain shuffle
 join sends all of those rows to one task. ``skew_join`` finds the hot keys
-with one partially-aggregated count of the key column, spreads the fact rows
+with one pass over the key column, spreads the fact rows
 of each hot key over as many buckets as it has partitions' worth of rows, by
 a deterministic hash of the row, and replicates only that key's dimension
 rows once per bucket. Cold keys join unchanged. The result equals the plain
@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 
 SALT = "_salt"
 SPLITS = "_splits"
+# The sketch misses by a small part of one partition's share of the rows.
+_TRACKED_PER_PARTITION = 32
 
 
 def _partitions(df: DataFrame) -> int:
@@ -37,17 +39,17 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict:
     """{key: buckets} for keys holding more than 1/``partitions`` of the rows.
 
     ``buckets`` is the key's row count in partitions' worth of rows, rounded
-    up. ``partitions`` defaults to the shuffle partition count.
+    up. ``partitions`` defaults to the shuffle partition count. One pass with a
+    sketch of bounded size finds them, so rows are neither grouped nor shuffled,
+    however many keys there are. Its counts may be a little off, which only moves
+    the border between hot and cold.
     """
     partitions = partitions or _partitions(df)
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return {}
+    tracked = min(1_000_000, max(1_024, _TRACKED_PER_PARTITION * partitions))
+    top = F.call_function("approx_top_k", F.col(key), F.lit(min(partitions, tracked)), F.lit(tracked))
+    total, frequent = df.select(key).where(F.col(key).isNotNull()).agg(F.count("*"), top).first()
     share = total / partitions
-    counts = keyed.groupBy(key).count().where(F.col("count") > share).collect()
-    assert len(counts) <= partitions
-    return {r[0]: min(partitions, math.ceil(r[1] / share)) for r in counts}
+    return {item: min(partitions, math.ceil(count / share)) for item, count in frequent or [] if count > share}
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
