@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from grainline.llm.text import count_words, read_table
+from grainline.llm.text import SPACE, WORD_PATTERN, count_words, read_table
 from grainline.session import shared_dir
 
 GOLDEN_FRACTION = 0.6180339887498949
@@ -162,19 +162,32 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     return taken.select(columns).unionByName(wordless.select(columns))
 
 
+def _first_words(text: Column, words: Column) -> Column:
+    """``text`` up to the end of its word number ``words``."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"[{SPACE}]*{WORD_PATTERN}"), F.lit(0)),
+                                F.lit(1), words), "")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken.
 
-    Only the one document of a source at which its last round ends is taken in
-    part; it counts whole if at least half its words are. Rows that share an id,
-    null included, are repeated alike. Documents without words have nothing to
+    One document of a source, that at which its last round ends, is taken in part the
+    last time: it is cut after the last word that the mix takes. So every source gives
+    its target, even one that is a single long document. Rows that share an id, null
+    included, are taken in the same proportion. Documents without words have nothing to
     take, so they are left out."""
-    repeats = (mix(docs).groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_repeats"))
-               .where("_repeats > 0"))
-    return (docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-            .select(docs.columns))
+    shares = (mix(docs).groupBy(F.col("doc_id").alias("id"))
+              .agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share")).where("share > 0"))
+    rows = docs.select(F.struct("*").alias("row"))
+    taken = rows.join(shares, F.col("row.doc_id").eqNullSafe(F.col("id"))).select(
+        "row", F.floor("share").alias("rounds"), (F.col("share") - F.floor("share")).alias("rest"))
+    # Shares are quotients of whole numbers, so a true rest keeps at least half a word.
+    rest = F.when(F.col("rest") > 0, F.round(F.col("rest") * count_words(F.col("row.text")))).otherwise(0).cast("int")
+    taken = taken.select("row", "rounds", rest.alias("rest"))
+    repeats = F.sequence(F.lit(1), F.col("rounds").cast("int") + F.when(F.col("rest") > 0, 1).otherwise(0))
+    repeated = taken.where("rounds > 0 OR rest > 0").withColumn("repeat", F.explode(repeats))
+    text = F.when(F.col("repeat") > F.col("rounds"), _first_words(F.col("row.text"), F.col("rest"))).otherwise(F.col("row.text"))
+    return repeated.select([text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from grainline.llm.components import components
-from grainline.llm.text import read_table, utf8, written
+from grainline.llm.text import read_table, unused_name, utf8, written
 from grainline.session import shared_dir
 
 SHINGLE_WORDS = 3
@@ -127,7 +127,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_links(distinct: DataFrame, compared_at_once: int = COMPARED_AT_ONCE) -> DataFrame:
     """Pairs (``a``, ``b``) of fingerprints that connect all within 3 bits of each
     other, and no others. ``distinct`` holds each value of ``fingerprint`` once."""
-    met = written(distinct.select("fingerprint", F.explode(_half_radius_variants()).alias("variant"))
+    # Each row grows to 196. Adaptive execution would first gather the narrow rows in few tasks.
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = written(distinct.repartition(partitions, "fingerprint").select("fingerprint", F.explode(_half_radius_variants()).alias("variant"))
                   .withColumn("n", F.count("*").over(Window.partitionBy("variant")))
                   .where("n > 1"), "met-variants")
     groups = (met.where(F.col("n") <= compared_at_once).groupBy("variant")
@@ -173,15 +175,16 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     The rows are numbered and written first: ids may be missing or repeated, and
     a number given anew at each reading could name another row."""
-    rows = written(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
-    hashed = _with_fingerprints(rows.select("_number", F.col("doc_id").cast("long").alias("doc_id"),
+    number = unused_name(docs, "_number")
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    hashed = _with_fingerprints(rows.select(number, F.col("doc_id").cast("long").alias("doc_id"),
                                             F.col("text").cast("string"))).checkpoint()
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)
     firsts = hashed.groupBy("fingerprint").agg(F.min(rank).alias("_first"))
     kept = (firsts.join(_components_of(hashed), "fingerprint").groupBy("component")
-            .agg(F.min("_first").alias("_first")).select("_first._number"))
-    dropped = hashed.select("_number").join(kept, "_number", "left_anti")
-    return rows.join(dropped, "_number", "left_anti").select(docs.columns)
+            .agg(F.min("_first").alias("_first")).select(F.col("_first").getField(number).alias(number)))
+    dropped = hashed.select(number).join(kept, number, "left_anti")
+    return rows.join(dropped, number, "left_anti").select(docs.columns)
 
 
 def near_copy_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from grainline.session import scratch_path
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SPACE = r"\x20\x09-\x0D"
+WORD_PATTERN = f"[^{SPACE}]+"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,11 @@ def written(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -21,6 +21,39 @@ def test_documents_without_words_are_no_part_of_the_mix(spark):
     assert mixing.mixed_documents(docs.where("doc_id < 4")).count() == 0
 
 
+def test_every_source_gives_its_target_though_one_document_is_all_it_has(spark):
+    sizes = {"a": 20_000, "b": 30_000, "c": 10_000, None: 12_000}
+    docs = spark.createDataFrame([(i, " ".join(f"{source}\t{n}" for n in range(size // 2)) + " ", source, 7)
+                                  for i, (source, size) in enumerate(sizes.items())], f"{SCHEMA}, _repeats int")
+    targets = {r.source: r.target for r in mixing.mix(docs).collect()}
+    rows = mixing.mixed_documents(docs).collect()
+    for source, size in sizes.items():
+        own = [r.text for r in rows if r.source == source]
+        assert sum(len(text.split()) for text in own) == pytest.approx(targets[source], rel=0.01)
+        whole = next(r.text for r in docs.collect() if r.source == source)
+        assert all(whole.startswith(text) for text in own) and sum(text != whole for text in own) <= 1
+    assert {r._repeats for r in rows} == {7}
+
+
+def test_a_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, fails=False):
+        def of(spark, docs, source_dir):
+            calls.append(name)
+            if fails:
+                raise RuntimeError(name)
+            return docs.withColumn(name, F.lit(1))
+        return name, of
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", fails=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, data_dir("odd"), str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    assert corpus_pipeline.run(spark, data_dir("odd"), str(tmp_path)).columns[-2:] == ["first", "second"]
+    assert calls == ["first", "second", "second"]
+
+
 def test_run_on_odd_rows(spark):
     rows = corpus_pipeline.run(spark, data_dir("odd")).select("text", "n_tokens", "decodes").collect()
     assert rows and all(r.text.strip() and r.n_tokens and r.decodes for r in rows)
