@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept: toxic documents go,
 then exact copies, then near copies; the rest are mixed to the weights of their
 sources and encoded to token ids. Every stage's result is written before the
-next one reads it, so a failed run can go on from the last finished stage.
+next one reads it. Given a folder, a run goes on after the last stage that an
+earlier one finished there.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from grainline.llm.simhash import drop_near_copies
 from grainline.llm.text import read_table
 from grainline.llm.toxicity import drop_toxic
 from grainline.session import scratch_path
+from grainline.sources import versioned
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,13 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """The tokenized mix of the ``documents`` table of ``source_dir``. Stages are
-    written below the session's shared folder."""
+    written to ``folder``, a new one below the session's shared folder by default. One
+    that holds finished stages must come from the same documents."""
     docs = read_table(spark, source_dir, "documents")
-    folder = scratch_path(spark, "corpus")
+    folder = folder or scratch_path(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, source_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        label = f"{number}-{name.replace(' ', '-')}"
+        done = versioned.current_version(spark, folder, label)
+        if done is None:
+            done = versioned.new_version(spark, folder, label)
+            versioned.write_table(stage(spark, docs, source_dir), done, "documents")
+            versioned.publish(spark, done, name)
+        docs = spark.read.parquet(f"{done}/documents")
     return docs
