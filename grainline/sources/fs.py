@@ -55,3 +55,9 @@ def size_of(spark: SparkSession, path: str) -> int:
     """Bytes under ``path``, a file or a folder."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def sizes_in(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of each file directly in the folder ``path``, from one listing."""
+    fs, p = _fs(spark, path)
+    return {s.getPath().getName(): int(s.getLen()) for s in fs.listStatus(p) if s.isFile()}
