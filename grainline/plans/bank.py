@@ -24,6 +24,10 @@ from grainline.sources.tables import read_table
 COMPLETED = "completed"
 
 
+# What a job on account movements reads of the ledger.
+MOVEMENT = ("account_id", "transaction_date", "amount")
+
+
 def completed(tx: DataFrame, *columns: str) -> DataFrame:
     """Distinct ledger rows whose status is exactly 'completed'.
 
@@ -155,7 +159,7 @@ def merchant_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are combined per merchant before meeting the merchant table, so the
     join carries one row per merchant.
     """
-    tx = completed(read_table(spark, source_dir, "bank_transactions")).where(
+    tx = completed(read_table(spark, source_dir, "bank_transactions"), "merchant_id", "amount").where(
         F.col("merchant_id").isNotNull())
     per_merchant = tx.groupBy("merchant_id").agg(
         F.count("*").alias("n"),
@@ -180,7 +184,7 @@ GROUP BY m.category
 
 def monthly_net_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net of completed transactions per account and calendar month."""
-    tx = completed(read_table(spark, source_dir, "bank_transactions"))
+    tx = completed(read_table(spark, source_dir, "bank_transactions"), *MOVEMENT)
     return tx.groupBy("account_id", month_start(strict_date("transaction_date")).alias("month")).agg(
         F.count("*").alias("n_transactions"), money_sum(F.col("amount")).alias("net"))
 
@@ -202,8 +206,8 @@ def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     one row per day of each account, so even the busiest account's window
     holds a few thousand rows at most.
     """
-    tx = read_table(spark, source_dir, "bank_transactions").where(F.col("status") == COMPLETED)
-    days = (distinct_rows(tx)
+    tx = completed(read_table(spark, source_dir, "bank_transactions"), *MOVEMENT)
+    days = (tx
             .where(strict_date("transaction_date").isNotNull())
             .groupBy("account_id", "transaction_date").agg(money_sum(F.col("amount")).alias("day_net"))
             .select("account_id", strict_date("transaction_date").alias("day"), "day_net"))
@@ -225,6 +229,38 @@ FROM d
 """
 
 
+def overdraft_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each account was overdrawn, for how long and how deeply.
+
+    A period runs from the first day that ends below zero to the next one that does
+    not; ``ends_on`` and ``n_days`` are null while it lasts. Days are numbered by the
+    covered days before them, which puts each period and the day that ends it together.
+    """
+    earlier = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("balance") < 0
+    days = daily_account_balances(spark, source_dir).withColumn(
+        "period", F.coalesce(F.count_if(~below).over(earlier), F.lit(0)))
+    return (days.groupBy("account_id", "period")
+            .agg(F.min(F.when(below, F.col("day"))).alias("starts_on"), F.min(F.when(~below, F.col("day"))).alias("ends_on"),
+                 F.min("balance").alias("lowest_balance"))
+            .where(F.col("starts_on").isNotNull())
+            .select("account_id", "starts_on", "ends_on", F.datediff("ends_on", "starts_on").alias("n_days"),
+                    money(F.least("lowest_balance", F.lit(0))).alias("lowest_balance")))
+
+
+OVERDRAFT_PERIODS_SQL = f"""
+WITH b AS ({DAILY_ACCOUNT_BALANCES_SQL}),
+     s AS (SELECT *, coalesce(lag(balance) OVER (PARTITION BY account_id ORDER BY day), 0) AS before FROM b),
+     p AS (SELECT account_id, day AS starts_on, (SELECT min(e.day) FROM b e WHERE e.account_id = s.account_id
+                  AND e.day > s.day AND e.balance >= 0) AS ends_on
+           FROM s WHERE balance < 0 AND before >= 0)
+SELECT p.*, CAST(ends_on - starts_on AS INT) AS n_days,
+       (SELECT min(balance) FROM b WHERE b.account_id = p.account_id AND b.day >= starts_on
+        AND (ends_on IS NULL OR b.day < ends_on)) AS lowest_balance
+FROM p
+"""
+
+
 def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts with no completed transaction."""
     accounts = read_table(spark, source_dir, "accounts")
@@ -294,7 +330,7 @@ def account_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame
     Rows are summed per (account, month) first, so the running balance is a
     window over one row per month of each account.
     """
-    tx = completed(read_table(spark, source_dir, "bank_transactions"))
+    tx = completed(read_table(spark, source_dir, "bank_transactions"), *MOVEMENT)
     a = F.col("amount")
     months = (tx.select("account_id", month_start(strict_date("transaction_date")).alias("month"), "amount")
               .where(F.col("month").isNotNull())

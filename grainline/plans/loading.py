@@ -136,7 +136,7 @@ def load_all_datasets(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 
 EVENT_ID_ORDER = ("event_time", "appointment_id", "event_type", "actor")
-_HOLDS = "holds"
+_HOLDS, _UNNUMBERED = "holds", "unnumbered"
 
 
 def content_mark(df: DataFrame) -> str:
@@ -154,9 +154,11 @@ def assign_event_ids(spark: SparkSession, source_dir: str, warehouse: str | None
     New ids follow (event_time text, appointment_id, event_type, actor with
     nulls first); events that have an id keep it. The table in ``warehouse``, if
     there is one, is extended by the delivery and published as its next version.
-    The version's marker names the content it holds, so a delivery that comes
-    again, or the table itself as input, adds nothing. The numbering is a
-    function of the rows alone: a rerun after a stop assigns the same ids.
+    Only rows that it does not hold yet are added, so an extract that has grown
+    since, one that comes again, or the table itself as input repeats nothing and
+    gives no event a second id. For that, events delivered without an id are kept
+    beside the table as they came. The numbering is a function of the rows alone: a
+    rerun after a stop assigns the same ids.
     """
     name = "appointment_events"
     warehouse = warehouse or scratch_path(spark, "warehouse")
@@ -164,15 +166,20 @@ def assign_event_ids(spark: SparkSession, source_dir: str, warehouse: str | None
     mark = content_mark(delivery)
     version = versioned.current_version(spark, warehouse, name)
     held = versioned.note(spark, version).partition(f"{_HOLDS} ")[2].split() if version else []
-    events = delivery
+    numbered, unnumbered = delivery.where("event_id IS NOT NULL"), delivery.where("event_id IS NULL")
     if version:
-        current = typed(spark.read.parquet(f"{version}/{name}"), TABLES[name])
+        current, known = (typed(spark.read.parquet(f"{version}/{t}"), TABLES[name]) for t in (name, _UNNUMBERED))
         if mark in held:
             return current
-        events = current.unionByName(delivery)
+        new = unnumbered.exceptAll(known)
+        events = current.unionByName(numbered.exceptAll(current)).unionByName(new)
+        unnumbered = known.unionByName(new)
+    else:
+        events = delivery
     filled = fill_missing_keys(events, "event_id", [F.col(c).asc_nulls_first() for c in EVENT_ID_ORDER])
     version = versioned.new_version(spark, warehouse, name)
     written = versioned.write_table(filled, version, name)
+    versioned.write_table(unnumbered, version, _UNNUMBERED)
     versioned.publish(spark, version, " ".join([_HOLDS, *held, mark, content_mark(written)]))
     return written
 

@@ -11,7 +11,7 @@ unreduced; only one row per order meets the order headers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.dates import month_start, strict_date
@@ -588,3 +588,28 @@ FROM (SELECT customer_id, CAST(count(*) AS BIGINT) AS n_dated_orders,
       FROM o WHERE customer_id IN (SELECT customer_id FROM customers)
       GROUP BY customer_id)
 """
+
+
+def merged_versions(rows: DataFrame, key: str, preferred: dict[str, Column]) -> DataFrame:
+    """One row per ``key`` with a delivered value in every column and ``conflicts``, the
+    columns that hold several, in their order.
+
+    Of several values those that meet the condition in ``preferred`` go first, then the
+    largest, so the choice depends on the values alone and merging again changes nothing."""
+    others = [c for c in rows.columns if c != key]
+
+    def best(column: str) -> Column:
+        return F.max(F.when(F.col(column).isNotNull(), F.struct(
+            F.coalesce(preferred.get(column, F.lit(True)), F.lit(False)), F.col(column).alias("value")))).alias(column)
+
+    differ = [F.when(F.min(c) != F.max(c), F.lit(c)) for c in others]
+    merged = rows.groupBy(key).agg(*map(best, others), F.concat_ws(",", *differ).alias("conflicts"))
+    return merged.select(key, *[F.col(f"{c}.value").alias(c) for c in others], "conflicts")
+
+
+def merge_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer once, though sent several times with differing details. Names that
+    are not all capitals and sign-up dates that name a day are preferred."""
+    return merged_versions(read_table(spark, source_dir, "customers"), "customer_id", {
+        "customer_name": F.col("customer_name") != F.upper("customer_name"),
+        "signup_date": strict_date("signup_date").isNotNull()})

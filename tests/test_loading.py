@@ -9,6 +9,7 @@ from grainline.datasets import DATASETS
 from grainline.plans import loading
 from grainline.sources import versioned
 from tests.conftest import duck
+from tests.fixtures import write_tables
 
 # Invented bank rows for the test: three accounts, two merchants, a cancelling
 # transfer pair, a pending and a failed row.
@@ -136,3 +137,19 @@ def test_one_reading_counts_rows_nulls_and_dates(spark, tmp_path):
     write_bank(spark, str(tmp_path))
     faults = row_faults(read_table(spark, str(tmp_path), "bank_transactions"), DATASETS["bank"].table("bank_transactions"))
     assert faults._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_a_grown_extract_repeats_no_event_and_keeps_ids(spark, tmp_path):
+    # Made-up events; two come without an id, one of them twice.
+    first = [(5, 1, "created", "2024-01-01 08:00", None), (None, 1, "confirmed", "2024-01-02 08:00", "a"),
+             (None, 1, "confirmed", "2024-01-02 08:00", "a")]
+    grown = [*first, (None, 1, "checked_in", "2024-01-01 09:00", "a"), (9, 2, "created", "2024-01-03 08:00", None)]
+    warehouse = str(tmp_path / "wh")
+
+    def assign(name, rows):
+        source = write_tables(spark, str(tmp_path / name), {"appointment_events": rows})
+        return sorted(r.event_id for r in loading.assign_event_ids(spark, source, warehouse).collect())
+
+    assert assign("first", first) == [5, 6, 7]
+    assert assign("grown", grown) == [5, 6, 7, 9, 10]
+    assert assign("again", grown[::-1]) == [5, 6, 7, 9, 10]
