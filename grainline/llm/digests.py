@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,8 +163,16 @@ def with_fingerprints(rows: DataFrame, ranks: Sequence[int], columns: dict[str,
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pa.array([fingerprint(text, table) for text in utf8(column)], pa.string())
-                    for column in batch.columns[len(kept):]]
+            # A text often stands in several rows or columns of a batch.
+            known: dict[bytes, str] = {}
+
+            def once(text: bytes) -> str:
+                digest = xxhash.xxh3_128_digest(text)
+                if digest not in known:
+                    known[digest] = fingerprint(text, table)
+                return known[digest]
+
+            made = [pa.array(map(once, utf8(column)), pa.string()) for column in batch.columns[len(kept):]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], names)
 
     schema = T.StructType([*[rows.schema[name] for name in kept],
