@@ -1,30 +1,35 @@
-"""Log-probability of texts under a backoff model of word pairs.
+"""Log-probability of texts under a backoff model of one to three words.
 
-The model is a weighted automaton. Its states are words, plus one empty state.
-An arc leads from a word to every word seen after it in training. A failure arc
-with a weight leads to the empty state, which has an arc for every word and one
-for all unseen words. A text is read once from left to right; the state carries
-the last word, and the weights of the arcs taken add up to the score.
+The model is a weighted automaton. Its states are the pairs of words and the
+single words seen in training, and one empty state. An arc leads from a state to
+every word seen after it. A failure arc with a weight leads from a pair to its
+last word, and from a word to the empty state, which has an arc for every word
+and one for all unseen words. A text is read once from left to right: a word
+without an arc takes failure arcs until there is one, and the weights of all arcs
+taken add up to the score.
 
 The automaton of a large corpus fits no single machine. A text only ever takes
-arcs for the word pairs it holds, so documents are dealt into blocks and each
-block reads with the slice of the automaton for its own words and pairs. The
-slices are put together in two exchanges. Each block asks for the counts of its
-distinct words and pairs, and sends along how often they occur in its training
-documents. The keys are dealt by range of their hash: each range adds up what
-all blocks have sent, and answers every block in the order it asked.
+arcs for the word sequences it holds, so documents are dealt into blocks and each
+block reads with the slice of the automaton for its own sequences. To get it, the
+block asks for the counts of its distinct sequences, and sends along how often
+they occur in its training documents. Sequences are dealt into ranges by their
+hash: each range adds up what all blocks have sent, and answers in the order asked.
+
+A block sends to at most ``FAN`` places, so that what is sent grows with the
+input and not with blocks times ranges. Where there are more ranges than that,
+relays stand between: each takes the requests of ``FAN`` blocks for ``FAN`` ranges,
+adds them up, asks those ranges, and hands the answers on.
 
 Probabilities: a word seen ``c`` times in ``N`` has ``(1 - u) * c / N``, where
 ``u``, the share of unseen words, follows from the words seen once (Good-Turing).
-After the word ``h``, pair counts are smoothed towards that by a Dirichlet prior
-of ``PRIOR`` words: ``(c(h, w) + PRIOR * p(w)) / (c(h) + PRIOR)``. All of them add
-up to one over the known words and one unseen word.
+After a word or pair ``h``, counts are smoothed towards those of its shorter end
+``g`` by a Dirichlet prior of ``m`` words: ``(c(h, w) + m * p(w | g)) / (c(h) + m)``.
+All of them add up to one over the known words and one unseen word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +40,20 @@ from pyspark.sql import functions as F
 from grainline.llm.text import id_remainder, read_table, utf8
 from grainline.session import shared_dir
 
-PRIOR = 1000.0
-# Bytes of text read in one block, and of which one range of keys has the counts.
-BLOCK_BYTES = 8_000_000
-RANGE_BYTES = 16_000_000
+# Words that the shorter context counts for, after one word and after two.
+PRIORS = (1000.0, 10.0)
+# Bytes of text read in one block, and of which one range has the counts.
+PART_BYTES = 8_000_000
+# Places that a block or relay sends to, and blocks that a relay serves.
+FAN = 4096
 # Ends every text, and stands before its first word.
 END = 0x9E3779B97F4A7C15
-_PAIR = np.uint64(0xFF51AFD7ED558CCD)
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+# A hash has 24 bits that choose its range and 40 that tell it from others there.
+_RANGE_BITS, _OWN_BYTES = 24, 5
 
-_REQUEST = ("range int, block int, words binary, word_counts binary, n_words int, "
-            "pairs binary, pair_counts binary, n_pairs int")
-_ANSWER = ("block int, range int, word_totals binary, n_words int, pair_totals binary, n_pairs int, "
-           "all_tokens long, known_words long, single_words long")
+_REQUEST = "place long, asker long, keys binary, counts binary, n int"
+_ANSWER = "asker long, place long, totals binary, n int, all_tokens long, known_words long, single_words long"
 
 
 class _Hashes(dict):
@@ -65,8 +72,25 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.int64) if n else np.zeros(0, np.int64)
 
 
+def _low_bytes(keys: np.ndarray, width: int) -> bytes:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _from_low_bytes(packed: bytes, width: int) -> np.ndarray:
+    keys = np.zeros((len(packed) // width, 8), np.uint8)
+    keys[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return keys.view("<u8").ravel()
+
+
+def _followed(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hash of each sequence ``before`` with a word after it."""
+    with np.errstate(over="ignore"):
+        mixed = ((before * _MIX) ^ (words + (before >> np.uint64(29)))) * _MIX
+        return mixed ^ (mixed >> np.uint64(32))
+
+
 class _Block:
-    """The words and word pairs of a block of documents, as hashes in reading order."""
+    """The words of a block of documents, and the sequences that end at each."""
 
     def __init__(self, texts: pa.ChunkedArray):
         hashes, tokens = _Hashes(), []
@@ -78,97 +102,142 @@ class _Block:
                 own[-1] = END
                 tokens.append(own)
         self.lengths = np.array([len(own) for own in tokens], np.int64)
-        self.ends = np.cumsum(self.lengths)
         words = np.concatenate(tokens)
-        # The word before each one: an end before the first word of a text.
-        before = np.concatenate([words[-1:], words[:-1]])
-        with np.errstate(over="ignore"):
-            pairs = (before * _PAIR) ^ (words + (before >> np.uint64(29)))
-            pairs *= _PAIR
-        self.words, self.word_at = np.unique(words, return_inverse=True)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
+        # An end stands before the first word of a text. No text is read with the
+        # triple that ends at its first word, which reaches into the text before.
+        pairs = _followed(np.roll(words, 1), words)
+        triples = _followed(np.roll(pairs, 1), words)
+        # The last bit tells single words from longer sequences.
+        one = np.uint64(1)
+        self.keys, self.at = np.unique(np.concatenate([words | one, pairs & ~one, triples & ~one]), return_inverse=True)
+
 
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, places: list[int], starts: np.ndarray,
+              width: int) -> pa.Table:
+    """One row for each of ``places``, whose sorted keys start at ``starts``."""
+    spans = list(zip(starts, [*starts[1:], len(keys)]))
+    return pa.table([places, [asker] * len(places), [_low_bytes(keys[a:b], width) for a, b in spans],
+                     [_pack(counts[a:b]) for a, b in spans], [int(b - a) for a, b in spans]], schema=_schema(_REQUEST))
 
-def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of the equal ranges of 64-bit keys starts in sorted ``keys``."""
-    starts = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
-    return np.append(np.searchsorted(keys, starts), len(keys))
 
+def _schema(ddl: str) -> pa.Schema:
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, types[kind]) for name, kind in map(str.split, ddl.split(", "))])
+
+
+def _starts(keys: np.ndarray, chosen: range, ranges: int) -> np.ndarray:
+    """Where the keys of each of the ``chosen`` ranges start in sorted ``keys``."""
+    # The first value of the leading bits that falls into the range.
+    leading = np.array([-(-(r << _RANGE_BITS) // ranges) for r in chosen], np.uint64)
+    return np.searchsorted(keys, leading << np.uint64(64 - _RANGE_BITS))
 
-def _requests(ranges: int):
+
+def _asked_by_blocks(ranges: int, relayed: bool, batches: int):
     def ask(table: pa.Table) -> pa.Table:
-        block = _Block(table["text"])
+        block, number = _Block(table["text"]), table["block"][0].as_py()
         trained = np.repeat(table["train"].to_numpy().astype(np.float64), block.lengths)
-        word_counts = np.bincount(block.word_at, trained, len(block.words))
-        pair_counts = np.bincount(block.pair_at, trained, len(block.pairs))
-        w, p = _range_bounds(block.words, ranges), _range_bounds(block.pairs, ranges)
-        number = table["block"][0].as_py()
-        return pa.Table.from_pylist([
-            {"range": r, "block": number,
-             "words": block.words[w[r]:w[r + 1]].tobytes(), "word_counts": _pack(word_counts[w[r]:w[r + 1]]),
-             "n_words": int(w[r + 1] - w[r]),
-             "pairs": block.pairs[p[r]:p[r + 1]].tobytes(), "pair_counts": _pack(pair_counts[p[r]:p[r + 1]]),
-             "n_pairs": int(p[r + 1] - p[r])} for r in range(ranges)], _arrow_schema(_REQUEST))
+        counts = np.bincount(block.at, np.tile(trained, 3), len(block.keys))
+        chosen = range(0, ranges, FAN if relayed else 1)
+        places = [r // FAN * batches + number // FAN for r in chosen] if relayed else list(chosen)
+        return _requests(number, block.keys, counts, places, _starts(block.keys, chosen, ranges),
+                         8 if relayed else _OWN_BYTES)
     return ask
 
 
-def _arrow_schema(ddl: str) -> pa.Schema:
-    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    return pa.schema([(name, types[kind]) for name, kind in map(str.split, ddl.split(", "))])
+def _added_up(requests: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys asked for, their totals, and the place of every key asked."""
+    keys, at = np.unique(_from_low_bytes(b"".join(requests["keys"].to_pylist()), width), return_inverse=True)
+    sent = [_unpack(*x) for x in zip(requests["counts"].to_pylist(), requests["n"].to_pylist())]
+    return keys, np.bincount(at, np.concatenate(sent), len(keys)).astype(np.int64), at
+
 
+def _replies(requests: pa.Table, totals: np.ndarray, statistics: list[int]) -> pa.Table:
+    """Each request's share of ``totals``, which has one value for every key asked."""
+    sizes = requests["n"].to_pylist()
+    return pa.table([requests["asker"], requests["place"],
+                     [_pack(totals[end - n:end]) for n, end in zip(sizes, np.cumsum(sizes))], requests["n"],
+                     *([value] * len(sizes) for value in statistics)], schema=_schema(_ANSWER))
 
-def _add_up(keys: list[bytes], counts: list[bytes], sizes: list[int]) -> tuple[np.ndarray, list[bytes]]:
-    """The total of each distinct key, and the totals in the order of each request."""
-    distinct, at = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-    sent = np.concatenate([_unpack(c, n) for c, n in zip(counts, sizes)])
-    totals = np.bincount(at, sent, len(distinct)).astype(np.int64)
-    ends = np.cumsum(sizes)
-    return totals, [_pack(totals[at[end - n:end]]) for n, end in zip(sizes, ends)]
 
+def _answered(requests: pa.Table) -> pa.Table:
+    keys, totals, at = _added_up(requests, _OWN_BYTES)
+    words = totals[keys & np.uint64(1) == 1]
+    return _replies(requests, totals[at], [int(words.sum()), int((words > 0).sum()), int((words == 1).sum())])
 
-def _answers(table: pa.Table) -> pa.Table:
-    sent = {name: table[name].to_pylist() for name in table.column_names}
-    words, word_answers = _add_up(sent["words"], sent["word_counts"], sent["n_words"])
-    _, pair_answers = _add_up(sent["pairs"], sent["pair_counts"], sent["n_pairs"])
-    n = table.num_rows
-    return pa.table([sent["block"], sent["range"], word_answers, sent["n_words"], pair_answers, sent["n_pairs"],
-                     [int(words.sum())] * n, [int((words > 0).sum())] * n, [int((words == 1).sum())] * n],
-                    schema=_arrow_schema(_ANSWER))
+
+def _asked_by_relays(ranges: int, batches: int):
+    def ask(requests: pa.Table) -> pa.Table:
+        relay = requests["place"][0].as_py()
+        keys, totals, _ = _added_up(requests, 8)
+        first = relay // batches * FAN
+        chosen = range(first, min(first + FAN, ranges))
+        return _requests(relay, keys, totals, list(chosen), _starts(keys, chosen, ranges), _OWN_BYTES)
+    return ask
+
+
+def _received(answers: pa.Table) -> tuple[np.ndarray, list[int]]:
+    """The totals of all keys in their order, and the statistics of all ranges."""
+    answers = answers.sort_by("place")
+    totals = [_unpack(*x) for x in zip(answers["totals"].to_pylist(), answers["n"].to_pylist())]
+    return np.concatenate(totals), [sum(answers[s].to_pylist()) for s in ("all_tokens", "known_words", "single_words")]
+
+
+def _handed_on(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, statistics = _received(answers)
+    return _replies(requests, totals[_added_up(requests, 8)[2]], statistics)
+
+
+def sequence_totals(dealt: DataFrame, blocks: int, ranges: int) -> tuple[list[DataFrame], DataFrame]:
+    """What blocks and relays ask for, and the answers to each block."""
+    relayed, batches = ranges > FAN, math.ceil(blocks / FAN)
+    requests = dealt.groupBy("block").applyInArrow(_asked_by_blocks(ranges, relayed, batches), _REQUEST)
+    if not relayed:
+        return [requests], requests.groupBy("place").applyInArrow(_answered, _ANSWER)
+    requests = requests.repartition("place")
+    relays = requests.groupBy("place").applyInArrow(_asked_by_relays(ranges, batches), _REQUEST)
+    answers = relays.groupBy("place").applyInArrow(_answered, _ANSWER)
+    return [requests, relays], requests.groupBy("place").cogroup(answers.groupBy("asker")).applyInArrow(_handed_on, _ANSWER)
 
 
-def read_text(arcs: list[float], failures: list[float], roots: list[float]) -> float:
+def read_text(arcs: list[tuple[float, float, float]], failures: list[tuple[float, float]], states: list[int]) -> float:
     """Read one text through the automaton and add up the weights it takes.
 
-    For each word: the weight of its arc from the word before (0 if there is no
-    such arc), of that word's failure arc, and of its arc from the empty state.
+    A state is told by its number of words. For each word read there are the
+    weights of its arcs from the state of no, one and two words (0: no such arc),
+    those of the failure arcs of the latter two, and the state it leads to.
     """
-    total = 0.0
-    for arc, failure, root in zip(arcs, failures, roots):
-        total += arc if arc else failure + root
+    total, state = 0.0, 1
+    for arc, failure, reached in zip(arcs, failures, states):
+        while state and not arc[state]:
+            state -= 1
+            total += failure[state]
+        total += arc[state]
+        state = reached
     return total
 
 
-def _scored(prior: float):
+def _scored(priors: tuple[float, float]):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = _Block(docs["text"]), answers.sort_by("range")
-        got = {name: answers[name].to_pylist() for name in answers.column_names}
-        seen = np.concatenate([_unpack(*x) for x in zip(got["word_totals"], got["n_words"])])[block.word_at]
-        follows = np.concatenate([_unpack(*x) for x in zip(got["pair_totals"], got["n_pairs"])])[block.pair_at]
-        tokens, known, single = (sum(got[n]) for n in ("all_tokens", "known_words", "single_words"))
+        block = _Block(docs["text"])
+        totals, (tokens, known, single) = _received(answers)
+        words, pairs, triples = totals[block.at].reshape(3, -1)
 
         unseen = (single + 1) / (tokens + 2)
-        share = np.where(seen > 0, (1 - unseen) * seen / max(tokens, 1), unseen)
-        state = np.concatenate([seen[-1:], seen[:-1]])
-        roots = np.log10(share)
-        failures = np.log10(prior / (state + prior))
-        arcs = np.where(follows > 0, np.log10((follows + prior * share) / (state + prior)), 0.0)
-        base = np.log10((seen + 1) / (tokens + known + 1))
+        share = np.where(words > 0, (1 - unseen) * words / max(tokens, 1), unseen)
+        arcs, failures = [np.log10(share)], []
+        for seen, context, prior in ((pairs, np.roll(words, 1), priors[0]), (triples, np.roll(pairs, 1), priors[1])):
+            share = (seen + prior * share) / (context + prior)
+            arcs.append(np.where(seen > 0, np.log10(share), 0.0))
+            failures.append(np.log10(prior / (context + prior)))
+        states = np.where(pairs > 0, 2, np.where(words > 0, 1, 0))
+        base = np.log10((words + 1) / (tokens + known + 1))
 
         rows = []
-        for end, n in zip(block.ends, block.lengths):
+        for end, n in zip(np.cumsum(block.lengths), block.lengths):
             own = slice(end - n, end)
-            rows.append((int(n), int((seen[own] > 0).sum()), tokens, float(base[own].sum()),
-                         read_text(arcs[own].tolist(), failures[own].tolist(), roots[own].tolist())))
+            rows.append((int(n), int((words[own] > 0).sum()), tokens, float(base[own].sum()),
+                         read_text(zip(*(a[own].tolist() for a in arcs)), zip(*(f[own].tolist() for f in failures)),
+                                   states[own].tolist())))
         n_tokens, n_known, train_tokens, bases, scores = zip(*rows)
         return pa.table({"doc_id": docs["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array(train_tokens, pa.int64()),
@@ -176,7 +245,18 @@ def _scored(prior: float):
     return score
 
 
-def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> DataFrame:
+def deal(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
+    """``docs`` dealt into blocks of about ``PART_BYTES``, and their number. Beyond
+    134 TB, which is as far as one layer of relays reaches, blocks get larger."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                       F.coalesce(training, F.lit(False)).alias("train"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = min(math.ceil(size / PART_BYTES) or 1, FAN * FAN)
+    # The text takes part, so that rows without an id are spread too.
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block"), blocks
+
+
+def score_texts(docs: DataFrame, training: Column, priors: tuple[float, float] = PRIORS) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) with a model of the rows
     for which ``training`` is true.
 
@@ -185,21 +265,14 @@ def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> Data
     add-one counts of single words; and ``score``, that of the model. Words are
     split at white space, with A-Z in lower case. Null and empty texts are one
     end. Repeated rows count and are scored each. Without training rows every
-    word is unseen. Other columns are not read.
+    word is unseen. An empty table gives an empty result. Other columns are not read.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce(training, F.lit(False)).alias("train"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, ranges = math.ceil(size / BLOCK_BYTES) or 1, math.ceil(size / RANGE_BYTES) or 1
-    # Both readings below start from the same exchange.
-    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-             .repartition("block"))
-    requests = dealt.groupBy("block").applyInArrow(_requests(ranges), _REQUEST)
-    answers = requests.groupBy("range").applyInArrow(_answers, _ANSWER)
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scored(prior), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    shared_dir(docs.sparkSession)
+    # Requests and scoring start from the same exchange.
+    dealt, blocks = deal(docs, training)
+    _, answers = sequence_totals(dealt, blocks, ranges=blocks)
+    return dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
+        _scored(priors), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 HELD_OUT = {"modulus": 7, "remainder": 2}

@@ -78,25 +78,58 @@ def test_mix_comes_near_its_targets(spark, odd):
     assert mixing.mix(odd).count() == len(ODD) and mixing.mix(odd.limit(0)).count() == 0
 
 
-def test_scores_equal_those_of_a_model_in_dictionaries(spark):
+def scores_by_dictionaries(texts, trained):
+    """Each text's score and base score by the formulas alone, without an automaton."""
+    split = [["</s>", *(t or "").lower().split(), "</s>"] for t in texts]
+    words, pairs, triples = Counter(), Counter(), Counter()
+    for own in split[:trained]:
+        words.update(own[1:])
+        pairs.update(zip(own, own[1:]))
+        triples.update(zip(own, own[1:], own[2:]))
+    n = sum(words.values())
+    unseen = (sum(c == 1 for c in words.values()) + 1) / (n + 2)
+    after_word, after_pair = ngram_scoring.PRIORS
+    for own in split:
+        score = base = 0.0
+        for i, word in enumerate(own[1:], 1):
+            share = (1 - unseen) * words[word] / n if words[word] else unseen
+            share = (pairs[own[i - 1], word] + after_word * share) / (words[own[i - 1]] + after_word)
+            if i > 1:
+                pair = own[i - 2], own[i - 1]
+                share = (triples[*pair, word] + after_pair * share) / (pairs[pair] + after_pair)
+            score += math.log10(share)
+            base += math.log10((words[word] + 1) / (n + len(words) + 1))
+        yield len(own) - 1, n, pytest.approx(score), pytest.approx(base)
+
+
+@pytest.mark.parametrize(("part_bytes", "fan"), [(10**6, 4096), (150, 4096), (150, 4)])
+def test_scores_equal_those_of_a_model_in_dictionaries(spark, monkeypatch, part_bytes, fan):
+    """In one block, in many, and with relays between blocks and ranges."""
+    monkeypatch.setattr(ngram_scoring, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(ngram_scoring, "FAN", fan)
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["The", "a", "b", "c", "d\n", f"w{i}"], k=rng.randint(0, 12))) for i in range(60)]
-    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
-    words, pairs = Counter(), Counter()
-    split = [[*(t or "").lower().split(), "</s>"] for t in [*texts, None]]
-    for own in split[:40]:
-        words.update(own)
-        pairs.update(zip(["</s>", *own], own))
-    n, unseen = sum(words.values()), (sum(c == 1 for c in words.values()) + 1) / (sum(words.values()) + 2)
-    prior = ngram_scoring.PRIOR
-    for row in ngram_scoring.score_texts(docs, F.col("doc_id") < 40).collect():
-        score = 0.0
-        for before, word in zip(["</s>", *split[row.doc_id]], split[row.doc_id]):
-            share = (1 - unseen) * words[word] / n if words[word] else unseen
-            score += math.log10((pairs[before, word] + prior * share) / (words[before] + prior))
-        assert row.score == pytest.approx(score)
-        assert row.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (n + len(words) + 1)) for w in split[row.doc_id]))
-        assert (row.n_tokens, row.train_tokens) == (len(split[row.doc_id]), n)
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3], None])), "doc_id long, text string")
+    want = dict(enumerate(scores_by_dictionaries([*texts, texts[3], None], trained=40)))
+    rows = ngram_scoring.score_texts(docs, F.col("doc_id") < 40).collect()
+    assert {r.doc_id: (r.n_tokens, r.train_tokens, r.score, r.base_score) for r in rows} == want
+    assert ngram_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_no_block_sends_to_more_places_than_allowed(spark, monkeypatch):
+    """However many ranges there are, so that what is sent grows with the input only."""
+    monkeypatch.setattr(ngram_scoring, "PART_BYTES", 100)
+    monkeypatch.setattr(ngram_scoring, "FAN", 8)
+    for documents in (30, 160, 320):
+        docs = spark.range(documents).select(F.lit(None).alias("doc_id"), F.format_string("w%019d", "id").alias("text"))
+        dealt, blocks = ngram_scoring.deal(docs, F.lit(True))
+        assert blocks == documents / 5
+        requests, _ = ngram_scoring.sequence_totals(dealt, blocks, blocks)
+        for sent in requests:
+            assert sent.groupBy("asker").count().agg(F.max("count")).first()[0] <= 8
+        assert sum(r.count() for r in requests) <= 2 * 8 * blocks
+        # Rows without an id are spread over the blocks as well.
+        assert dealt.groupBy("block").count().agg(F.max("count")).first()[0] < 20
 
 
 def test_fingerprints_follow_the_shared_text(spark, sf001):
