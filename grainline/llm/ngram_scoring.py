@@ -103,10 +103,11 @@ class _Block:
                 tokens.append(own)
         self.lengths = np.array([len(own) for own in tokens], np.int64)
         words = np.concatenate(tokens)
-        # An end stands before the first word of a text. No text is read with the
-        # triple that ends at its first word, which reaches into the text before.
-        pairs = _followed(np.roll(words, 1), words)
-        triples = _followed(np.roll(pairs, 1), words)
+        # An end stands before the first word of a text. Nothing reaches into the text
+        # before, as the texts of a block come in another order each time.
+        before = np.roll(words, 1)
+        pairs = _followed(before, words)
+        triples = _followed(np.where(before == END, before, np.roll(pairs, 1)), words)
         # The last bit tells single words from longer sequences.
         one = np.uint64(1)
         self.keys, self.at = np.unique(np.concatenate([words | one, pairs & ~one, triples & ~one]), return_inverse=True)

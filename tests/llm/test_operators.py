@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -116,6 +117,12 @@ def test_scores_equal_those_of_a_model_in_dictionaries(spark, monkeypatch, part_
     assert ngram_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_sequences_of_a_block_do_not_depend_on_the_order_of_its_texts():
+    texts = ["a b c", "", "d", "b c d e", None]
+    blocks = [ngram_scoring._Block(pa.chunked_array([pa.array(own, pa.string())])) for own in (texts, texts[::-1])]
+    assert blocks[0].keys.tolist() == blocks[1].keys.tolist()
+
+
 def test_no_block_sends_to_more_places_than_allowed(spark, monkeypatch):
     """However many ranges there are, so that what is sent grows with the input only."""
     monkeypatch.setattr(ngram_scoring, "PART_BYTES", 100)
