@@ -65,11 +65,18 @@ class _Hashes(dict):
 
 
 def _pack(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype(np.int64).tobytes(), codec="zstd", asbytes=True) if len(counts) else b""
+    """Compressed counts after their width in bytes, the least that holds them all."""
+    if not len(counts):
+        return b""
+    least = counts.astype(np.min_scalar_type(int(counts.max())))
+    return bytes([least.itemsize]) + pa.compress(least.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.int64) if n else np.zeros(0, np.int64)
+    if not n:
+        return np.zeros(0, np.int64)
+    width = packed[0]
+    return np.frombuffer(pa.decompress(packed[1:], width * n, codec="zstd", asbytes=True), f"u{width}").astype(np.int64)
 
 
 def _low_bytes(keys: np.ndarray, width: int) -> bytes:
@@ -103,11 +110,12 @@ class _Block:
                 tokens.append(own)
         self.lengths = np.array([len(own) for own in tokens], np.int64)
         words = np.concatenate(tokens)
-        # An end stands before the first word of a text. Nothing reaches into the text
-        # before, as the texts of a block come in another order each time.
+        # An end stands before the first word of a text, and something else before
+        # that. Nothing reaches into the text before, as the texts of a block come in
+        # another order each time.
         before = np.roll(words, 1)
         pairs = _followed(before, words)
-        triples = _followed(np.where(before == END, before, np.roll(pairs, 1)), words)
+        triples = _followed(np.where(before == END, ~before, np.roll(pairs, 1)), words)
         # The last bit tells single words from longer sequences.
         one = np.uint64(1)
         self.keys, self.at = np.unique(np.concatenate([words | one, pairs & ~one, triples & ~one]), return_inverse=True)
