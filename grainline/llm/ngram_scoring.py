@@ -50,7 +50,7 @@ FAN = 4096
 END = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 # A hash has 24 bits that choose its range and 40 that tell it from others there.
-_RANGE_BITS, _OWN_BYTES = 24, 5
+_RANGE_BITS, _OWN_BITS = np.uint64(24), np.uint64(40)
 
 _REQUEST = "place long, asker long, keys binary, counts binary, n int"
 _ANSWER = "asker long, place long, totals binary, n int, all_tokens long, known_words long, single_words long"
@@ -64,12 +64,16 @@ class _Hashes(dict):
         return value
 
 
+def _zstd(plain: bytes) -> bytes:
+    return pa.compress(plain, codec="zstd", asbytes=True)
+
+
 def _pack(counts: np.ndarray) -> bytes:
     """Compressed counts after their width in bytes, the least that holds them all."""
     if not len(counts):
         return b""
     least = counts.astype(np.min_scalar_type(int(counts.max())))
-    return bytes([least.itemsize]) + pa.compress(least.tobytes(), codec="zstd", asbytes=True)
+    return bytes([least.itemsize]) + _zstd(least.tobytes())
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
@@ -79,14 +83,18 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[1:], width * n, codec="zstd", asbytes=True), f"u{width}").astype(np.int64)
 
 
-def _low_bytes(keys: np.ndarray, width: int) -> bytes:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+def _pack_keys(keys: np.ndarray, start: np.uint64) -> bytes:
+    """Sorted keys from ``start`` on as the steps between them. Their leading bytes
+    stand together, as these are mostly zero."""
+    return _zstd(np.diff(keys, prepend=start).view(np.uint8).reshape(-1, 8).T.tobytes()) if len(keys) else b""
 
 
-def _from_low_bytes(packed: bytes, width: int) -> np.ndarray:
-    keys = np.zeros((len(packed) // width, 8), np.uint8)
-    keys[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
-    return keys.view("<u8").ravel()
+def _unpack_keys(packed: bytes, n: int) -> np.ndarray:
+    """The keys, counted from the start they were packed with."""
+    if not n:
+        return np.zeros(0, np.uint64)
+    steps = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _followed(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -97,9 +105,10 @@ def _followed(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 class _Block:
-    """The words of a block of documents, and the sequences that end at each."""
+    """The words of a block of documents, and the sequences that end at each, as
+    keys of a range's number and 40 bits of the hash."""
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, texts: pa.ChunkedArray, ranges: int):
         hashes, tokens = _Hashes(), []
         for chunk in texts.chunks:
             for text in utf8(chunk):
@@ -118,15 +127,20 @@ class _Block:
         triples = _followed(np.where(before == END, ~before, np.roll(pairs, 1)), words)
         # The last bit tells single words from longer sequences.
         one = np.uint64(1)
-        self.keys, self.at = np.unique(np.concatenate([words | one, pairs & ~one, triples & ~one]), return_inverse=True)
+        keys = np.concatenate([words | one, pairs & ~one, triples & ~one])
+        chosen = (keys >> _OWN_BITS) * np.uint64(ranges) >> _RANGE_BITS
+        keys &= (one << _OWN_BITS) - one
+        keys |= chosen << _OWN_BITS
+        self.keys, self.at = np.unique(keys, return_inverse=True)
 
 
-def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, places: list[int], starts: np.ndarray,
-              width: int) -> pa.Table:
-    """One row for each of ``places``, whose sorted keys start at ``starts``."""
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, places: list[int], chosen: range) -> pa.Table:
+    """One row for each of ``places``, whose keys start with the ``chosen`` ranges."""
+    firsts = np.array(chosen, np.uint64) << _OWN_BITS
+    starts = np.searchsorted(keys, firsts).tolist()
     spans = list(zip(starts, [*starts[1:], len(keys)]))
-    return pa.table([places, [asker] * len(places), [_low_bytes(keys[a:b], width) for a, b in spans],
-                     [_pack(counts[a:b]) for a, b in spans], [int(b - a) for a, b in spans]], schema=_schema(_REQUEST))
+    return pa.table([places, [asker] * len(places), [_pack_keys(keys[a:b], first) for (a, b), first in zip(spans, firsts)],
+                     [_pack(counts[a:b]) for a, b in spans], [b - a for a, b in spans]], schema=_schema(_REQUEST))
 
 
 def _schema(ddl: str) -> pa.Schema:
@@ -134,29 +148,23 @@ def _schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, types[kind]) for name, kind in map(str.split, ddl.split(", "))])
 
 
-def _starts(keys: np.ndarray, chosen: range, ranges: int) -> np.ndarray:
-    """Where the keys of each of the ``chosen`` ranges start in sorted ``keys``."""
-    # The first value of the leading bits that falls into the range.
-    leading = np.array([-(-(r << _RANGE_BITS) // ranges) for r in chosen], np.uint64)
-    return np.searchsorted(keys, leading << np.uint64(64 - _RANGE_BITS))
-
-
 def _asked_by_blocks(ranges: int, relayed: bool, batches: int):
     def ask(table: pa.Table) -> pa.Table:
-        block, number = _Block(table["text"]), table["block"][0].as_py()
+        block, number = _Block(table["text"], ranges), table["block"][0].as_py()
         trained = np.repeat(table["train"].to_numpy().astype(np.float64), block.lengths)
         counts = np.bincount(block.at, np.tile(trained, 3), len(block.keys))
         chosen = range(0, ranges, FAN if relayed else 1)
         places = [r // FAN * batches + number // FAN for r in chosen] if relayed else list(chosen)
-        return _requests(number, block.keys, counts, places, _starts(block.keys, chosen, ranges),
-                         8 if relayed else _OWN_BYTES)
+        return _requests(number, block.keys, counts, places, chosen)
     return ask
 
 
-def _added_up(requests: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys asked for, their totals, and the place of every key asked."""
-    keys, at = np.unique(_from_low_bytes(b"".join(requests["keys"].to_pylist()), width), return_inverse=True)
-    sent = [_unpack(*x) for x in zip(requests["counts"].to_pylist(), requests["n"].to_pylist())]
+    sizes = requests["n"].to_pylist()
+    asked = [_unpack_keys(*x) for x in zip(requests["keys"].to_pylist(), sizes)]
+    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    sent = [_unpack(*x) for x in zip(requests["counts"].to_pylist(), sizes)]
     return keys, np.bincount(at, np.concatenate(sent), len(keys)).astype(np.int64), at
 
 
@@ -169,7 +177,7 @@ def _replies(requests: pa.Table, totals: np.ndarray, statistics: list[int]) -> p
 
 
 def _answered(requests: pa.Table) -> pa.Table:
-    keys, totals, at = _added_up(requests, _OWN_BYTES)
+    keys, totals, at = _added_up(requests)
     words = totals[keys & np.uint64(1) == 1]
     return _replies(requests, totals[at], [int(words.sum()), int((words > 0).sum()), int((words == 1).sum())])
 
@@ -177,10 +185,11 @@ def _answered(requests: pa.Table) -> pa.Table:
 def _asked_by_relays(ranges: int, batches: int):
     def ask(requests: pa.Table) -> pa.Table:
         relay = requests["place"][0].as_py()
-        keys, totals, _ = _added_up(requests, 8)
+        keys, totals, _ = _added_up(requests)
         first = relay // batches * FAN
-        chosen = range(first, min(first + FAN, ranges))
-        return _requests(relay, keys, totals, list(chosen), _starts(keys, chosen, ranges), _OWN_BYTES)
+        places = range(first, min(first + FAN, ranges))
+        # The keys count from the relay's first range.
+        return _requests(relay, keys, totals, list(places), range(len(places)))
     return ask
 
 
@@ -193,7 +202,7 @@ def _received(answers: pa.Table) -> tuple[np.ndarray, list[int]]:
 
 def _handed_on(requests: pa.Table, answers: pa.Table) -> pa.Table:
     totals, statistics = _received(answers)
-    return _replies(requests, totals[_added_up(requests, 8)[2]], statistics)
+    return _replies(requests, totals[_added_up(requests)[2]], statistics)
 
 
 def sequence_totals(dealt: DataFrame, blocks: int, ranges: int) -> tuple[list[DataFrame], DataFrame]:
@@ -225,9 +234,9 @@ def read_text(arcs: list[tuple[float, float, float]], failures: list[tuple[float
     return total
 
 
-def _scored(priors: tuple[float, float]):
+def _scored(priors: tuple[float, float], ranges: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(docs["text"])
+        block = _Block(docs["text"], ranges)
         totals, (tokens, known, single) = _received(answers)
         words, pairs, triples = totals[block.at].reshape(3, -1)
 
@@ -281,7 +290,7 @@ def score_texts(docs: DataFrame, training: Column, priors: tuple[float, float] =
     dealt, blocks = deal(docs, training)
     _, answers = sequence_totals(dealt, blocks, ranges=blocks)
     return dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
-        _scored(priors), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        _scored(priors, ranges=blocks), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 HELD_OUT = {"modulus": 7, "remainder": 2}

@@ -119,7 +119,7 @@ def test_scores_equal_those_of_a_model_in_dictionaries(spark, monkeypatch, part_
 
 def test_sequences_of_a_block_do_not_depend_on_the_order_of_its_texts():
     texts = ["a b c", "", "d", "b c d e", None]
-    blocks = [ngram_scoring._Block(pa.chunked_array([pa.array(own, pa.string())])) for own in (texts, texts[::-1])]
+    blocks = [ngram_scoring._Block(pa.chunked_array([pa.array(own, pa.string())]), 3) for own in (texts, texts[::-1])]
     assert blocks[0].keys.tolist() == blocks[1].keys.tolist()
 
 
