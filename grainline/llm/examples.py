@@ -1,4 +1,4 @@
-"""Labelled examples for the text classifiers: bounded, and free of near copies."""
+"""Labelled examples for the text classifiers: all there are, free of near copies."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from grainline.llm.text import utf8, written
 
-# At most this many labelled documents are learned from, chosen by a hash of their id.
-MAX_EXAMPLES = 20_000
 SKETCH_WORDS = 4
 
 
@@ -23,17 +21,16 @@ def _sketch(text: bytes) -> int:
     return min((xxhash.xxh64_intdigest(b" ".join(run)) for run in runs), default=0) >> 1
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str,
-                      max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """``label`` (0.0 or 1.0), ``text`` and ``order`` (a hash to split by) of
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``label`` (0.0 or 1.0), ``text`` and ``order`` (a hash to split by) of all
     labelled documents, written once to the shared folder and read back.
 
     Near copies count once, or a text copied often would pass for a pattern. Rows
     of ``labels`` without an id or a label are left out."""
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .select("doc_id", F.col(label).cast("double").alias("label"), F.xxhash64("doc_id").alias("order"))
-              .dropDuplicates(["doc_id"]).orderBy("order", "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+              .dropDuplicates(["doc_id"]))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

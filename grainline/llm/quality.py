@@ -24,6 +24,7 @@ from pyspark.sql import Window
 
 from grainline.llm.examples import labelled_examples
 from grainline.llm.text import id_remainder, read_table, utf8, written
+from grainline.operators.numbering import number_rows
 
 # The score at the quantile threshold.
 THRESHOLD = 0.7
@@ -31,6 +32,8 @@ PAIRS_PER_EXAMPLE = 4
 PENALTY = 1e-3
 FEATURES = ["symbols", "marks", "digits", "capitals", "shouting", "bars", "odd_ends", "bare_marks", "echoes",
             "repeated_words", "top_word", "repeated_lines", "word_length", "no_stops", "short"]
+# Scores summed together; one row per block carries the running total onwards.
+SCORES_PER_BLOCK = 1_000_000
 _SYMBOLS = np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~", np.uint8)
 _USUAL_ENDS = frozenset(b".,;:)\"'!?")
 
@@ -74,8 +77,8 @@ def _preferences(examples: DataFrame) -> DataFrame:
     """Differences of features between good and bad documents. Each example of
     the larger class meets ``PAIRS_PER_EXAMPLE`` of the other. Every second pair
     is turned round, so that both outcomes occur."""
-    ranked = examples.withColumn("_at", F.row_number().over(Window.partitionBy("label").orderBy("order")) - 1)
-    good, bad = (ranked.where(F.col("label") == label) for label in (1, 0))
+    good, bad = (number_rows(examples.where(F.col("label") == label), [F.col("order")], out="_at", start=0)
+                 for label in (1, 0))
     n_good, n_bad = good.count(), bad.count()
     pairs = examples.sparkSession.range(max(n_good, n_bad) * PAIRS_PER_EXAMPLE if min(n_good, n_bad) else 0)
     turn = F.floor(F.col("id") / max(n_good, n_bad, 1))
@@ -91,28 +94,37 @@ def _latent(weights: dict[str, float]) -> Column:
     return sum((F.col(name) * F.lit(weight) for name, weight in weights.items()), F.lit(0.0))
 
 
-def best_quantile(scores: np.ndarray, good: np.ndarray) -> float:
-    """The quantile of ``scores`` at which most examples fall on their own side."""
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    right = np.concatenate([[0], np.cumsum(good == 0)]) + good.sum() - np.concatenate([[0], np.cumsum(good)])
-    cuts = np.concatenate([[scores[0]], (scores[1:] + scores[:-1]) / 2, [scores[-1]]])
-    # Of equally good cuts, the middle one; equal scores cannot be parted.
-    apart = np.concatenate([[True], scores[1:] > scores[:-1], [True]])
-    best = np.flatnonzero(apart & (right == right[apart].max()))
-    return float(cuts[best[len(best) // 2]])
+def best_cut(scores: DataFrame) -> float:
+    """The value that parts good from bad (``latent`` and ``label``) with most examples
+    on their own side. Of equally good cuts, the middle one; equal scores are not parted."""
+    each = number_rows(scores.groupBy("latent").agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")),
+                       [F.col("latent")], out="_at", start=0).withColumn("_block", F.floor(F.col("_at") / SCORES_PER_BLOCK))
+    gain = F.col("bad") - F.col("good")
+    blocks = each.groupBy("_block").agg(F.sum(gain).alias("_own")).select(
+        "_block", (F.sum("_own").over(Window.orderBy("_block")) - F.col("_own")).alias("_before"))
+    # Each cut lies above a score; "right" is how many more it places well than one below all scores.
+    cuts = each.join(F.broadcast(blocks), "_block").select("latent", (
+        F.col("_before") + F.sum(gain).over(Window.partitionBy("_block").orderBy("_at"))).alias("right")).checkpoint()
+    lowest, most = cuts.agg(F.min("latent"), F.max("right")).first()
+    best = cuts.where(F.col("right") == max(most, 0))
+    below_all = int(most <= 0)
+    middle = (best.count() + below_all) // 2 - below_all
+    if middle < 0:
+        return lowest
+    under = number_rows(best, [F.col("latent")], out="_at", start=0).where(F.col("_at") == middle).first()["latent"]
+    over = cuts.where(F.col("latent") > under).agg(F.min("latent")).first()[0]
+    return under if over is None else (under + over) / 2
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1; 0.7 is the threshold) of every document.
 
     ``labels`` holds the labels to learn from (``doc_id`` and a column of 0 and
-    1); at most 20,000 are used. The text is the only input of a score: equal
+    1); all are used. The text is the only input of a score: equal
     texts score alike, and null texts as empty ones. Without labels of both kinds
     nothing can be compared, and every document scores 1 unless all labels are 0.
     """
-    examples = written(with_features(labelled_examples(docs, labels, label), ["label", "order"]).coalesce(4),
-                       "quality-examples")
+    examples = written(with_features(labelled_examples(docs, labels, label), ["label", "order"]), "quality-examples")
     rows = with_features(docs, ["doc_id"])
     n, classes, mean = examples.agg(F.count("*"), F.count_distinct("label"), F.avg("label")).first()
     if classes < 2:
@@ -121,8 +133,7 @@ def rank_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     learner = LogisticRegression(featuresCol="_difference", labelCol="preferred", fitIntercept=False, regParam=PENALTY)
     model = learner.fit(assembler.transform(_preferences(examples)))
     latent = _latent(dict(zip(FEATURES, map(float, model.coefficients))))
-    ranked = examples.select(latent.alias("latent"), "label").toPandas()
-    cut = best_quantile(ranked["latent"].to_numpy(), ranked["label"].to_numpy())
+    cut = best_cut(examples.select(latent.alias("latent"), "label"))
     return rows.select("doc_id", (1 / (1 + F.exp(cut - latent - math.log(THRESHOLD / (1 - THRESHOLD))))).alias("score"))
 
 

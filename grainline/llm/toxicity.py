@@ -118,14 +118,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", kep
     document.
 
     ``labels`` holds the labels to learn from (``doc_id`` and a column of 0 and
-    1); at most 20,000 are used. The text is the only input of a score: equal
+    1); all are used. The text is the only input of a score: equal
     texts score alike, and null texts as empty ones. Without labels of both kinds
     nothing can be learned, and every document gets the share of toxic labels
     (0 without any).
     """
     texts = labelled_examples(docs, labels, label)
     lexicon = learn_lexicon(texts)
-    examples = written(with_features(texts, ["label", "order"], lexicon).coalesce(4), "toxicity-examples")
+    examples = written(with_features(texts, ["label", "order"], lexicon), "toxicity-examples")
     # Two thirds grow the trees, one third calibrates them.
     grows = F.pmod("order", F.lit(3)) > 0
     share, fewest = examples.agg(
