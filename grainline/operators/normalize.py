@@ -8,7 +8,8 @@ values per left-hand value. Nulls count as one value; text compares exactly.
 
 ``same_multiset`` proves two DataFrames hold the same rows with the same
 multiplicities: rows are tagged +1 and -1, summed per distinct row, and any
-non-zero sum is a row missing on one side.
+non-zero sum is a row missing on one side. Rows are told apart by 128 bits of hash,
+so that their columns are not shuffled.
 """
 
 from __future__ import annotations
@@ -37,11 +38,19 @@ def dependency_violations(df: DataFrame, dependencies: Sequence[tuple[str, str,
             .agg(F.count("*").alias("n_values")).where(F.col("n_values") > 1))
 
 
+def content_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two independent hashes of the values of ``columns``, nulls and their places included."""
+    content = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(0), *content), F.xxhash64(F.lit(1), *reversed(content))]
+
+
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(
-        b.select(*cols, F.lit(-1).alias("_side")))
-    unbalanced = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
+    b = b.select(*[F.col(c).cast(a.schema[c].dataType).alias(c) for c in a.columns])
+    first, second = content_hashes(a.columns)
+    tagged = reduce(DataFrame.unionByName, [
+        rows.select(first.alias("_first"), second.alias("_second"), F.lit(side).alias("_side"))
+        for rows, side in ((a, 1), (b, -1))])
+    unbalanced = tagged.groupBy("_first", "_second").agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
     return unbalanced.limit(1).count() == 0
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from grainline.datasets import DATASETS
 from grainline.model import TableSpec
 from grainline.operators.integrity import orphan_values, row_faults
+from grainline.operators.normalize import content_hashes
 from grainline.session import scratch_path, shared_dir
 from grainline.sources import versioned
 from grainline.sources.tables import read_table, typed
@@ -33,9 +34,7 @@ def compare_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     are equal. ``old`` holds each key once. Only keys and hashes are shuffled."""
     def hashed(rows: DataFrame, is_new: int) -> DataFrame:
         others = [c for c in old.columns if c != key]
-        content = [F.col(c) for c in others] + [F.col(c).isNull() for c in others]
-        return rows.select(key, F.lit(is_new).alias("is_new"), F.struct(
-            F.xxhash64(F.lit(0), *content), F.xxhash64(F.lit(1), *reversed(content))).alias("content"))
+        return rows.select(key, F.lit(is_new).alias("is_new"), F.struct(*content_hashes(others)).alias("content"))
 
     per_key = hashed(old, 0).unionByName(hashed(new, 1)).groupBy(key).agg(
         F.count("*").alias("n"), F.sum("is_new").alias("n_new"),
