@@ -29,19 +29,34 @@ from grainline.sources.tables import read_table, typed
 
 KEY, NULL, BAD_DATE, ORPHAN = FAULTS = ("key", "null", "bad date", "orphan")
 FAULT = "fault"
+# Up to so many faulty values of a column are sent to every task.
+BROADCAST_VALUES = 1_000_000
 
 _SCHEMA = T.StructType([T.StructField("table_name", T.StringType())] + [T.StructField(c, T.LongType()) for c in (
     "n_rows", "n_repeats", "n_key_errors", "n_null_errors", "n_bad_dates", "n_orphans", "n_clean")])
 
 
-def _own_faults(df: DataFrame, spec: TableSpec) -> DataFrame:
+def _marked(rows: DataFrame, faulty: DataFrame, key: str, path: str) -> DataFrame:
+    """``rows`` with the other column of ``faulty``, which holds each ``key`` once.
+
+    Faulty values are few as a rule. They are stored in ``path`` and counted first, so that
+    ``rows`` are shuffled only where there are too many to send to every task. Adaptive
+    execution then splits the rows of a frequent value; rows without one are spread."""
+    faulty.write.parquet(path)
+    faulty = rows.sparkSession.read.parquet(path)
+    if faulty.count() <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(faulty), key, "left")
+    return skew_join(rows, faulty, key, "left", hot={})
+
+
+def _own_faults(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     """The distinct rows of ``df`` with the first fault that shows in the table alone."""
     rows = distinct_rows(df)
     shared = (key_violations(df, spec).where("key_value IS NOT NULL AND n_versions > 1")
               .select(F.col("key_value").alias(spec.key), F.lit(True).alias("_shared")))
     required = [c for c in spec.required if c != spec.key]
     no_key = F.lit(False) if spec.key_assigned else F.col(spec.key).isNull()
-    return skew_join(rows, shared, spec.key, "left", hot={}).withColumn(
+    return _marked(rows, shared, spec.key, path).withColumn(
         FAULT, F.when(no_key | F.col("_shared"), KEY)
         .when(any_of([F.col(c).isNull() for c in required]), NULL)
         .when(any_of([is_bad_text_date(F.col(c), p) for c, p in spec.text_dates.items()]), BAD_DATE)).drop("_shared")
@@ -67,14 +82,13 @@ def broken_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 def _judged(df: DataFrame, spec: TableSpec, clean: dict[str, DataFrame], path: str) -> DataFrame:
     """The distinct rows of ``df`` with their ``fault``, written to ``path``."""
-    rows = _own_faults(df, spec)
+    values = f"{path.removesuffix('.parquet')}-faulty"
+    rows = _own_faults(df, spec, f"{values}/own/{spec.key}")
     for fk in spec.foreign_keys:
         if fk.parent != spec.name:
             lost = orphan_values(df, fk.column, clean[fk.parent], fk.parent_key).select(
                 F.col("orphan_value").alias(fk.column), F.lit(True).alias("_lost"))
-            # Few values are lost as a rule. Where they are many, adaptive execution splits
-            # the rows of a frequent one; rows without a parent are spread here.
-            rows = skew_join(rows, lost, fk.column, "left", hot={}).withColumn(
+            rows = _marked(rows, lost, fk.column, f"{values}/parents/{fk.column}").withColumn(
                 FAULT, F.coalesce(FAULT, F.when(F.col("_lost"), ORPHAN))).drop("_lost")
     rows.select(*spec.column_names, FAULT).write.parquet(path)
     rows = df.sparkSession.read.parquet(path)

@@ -1,6 +1,9 @@
 """Rows of large tables are compared and marked without shuffling them whole."""
 
+import pytest
+
 from grainline.operators.normalize import content_hashes, same_multiset
+from grainline.plans import cleaning
 
 
 def test_multisets_differ_by_places_of_nulls_and_by_repeats(spark):
@@ -10,3 +13,19 @@ def test_multisets_differ_by_places_of_nulls_and_by_repeats(spark):
     assert same_multiset(a, a.repartition(3))
     for others in (rows[:3], [*rows[:3], rows[0]], [rows[1], rows[1], *rows[2:]]):
         assert not same_multiset(a, spark.createDataFrame(others, a.schema))
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_rows_stay_in_place_where_few_values_are_faulty(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "BROADCAST_VALUES", most)
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k long, v string")
+    faulty = spark.createDataFrame([(2, True), (9, True)], "k long, lost boolean")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = cleaning._marked(rows, faulty, "k", str(tmp_path / "faulty"))
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, marked.select("v", "lost").collect())) == [("a", None), ("b", True), ("c", True), ("d", None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("SortMergeJoin" in plan) == (most == 0)
