@@ -15,38 +15,14 @@ those of the full hash alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainline.llm.bitmaps import bitmap_of, candidates_marked
 from grainline.llm.text import read_table, single_spaced
 from grainline.session import shared_dir
 
 PREFIX_CHARS = 256
-BITMAP_BITS = 2 ** 26
-# Bits in each binary value built by bitmap_construct_agg.
-_BITS_PER_ROW = 32_768
-
-
-def _shared_prefixes(keyed: DataFrame) -> DataFrame:
-    """The bitmap of (length, prefix hash) pairs held by several rows."""
-    return (keyed.groupBy("_length", "_prefix").count().where("count > 1")
-            .select(_bit().alias("_bit"))
-            .groupBy(_bitmap_row().alias("_row"))
-            .agg(F.bitmap_construct_agg(F.col("_bit") % _BITS_PER_ROW).alias("_bitmap")))
-
-
-def _bit() -> Column:
-    return F.xxhash64("_length", "_prefix").bitwiseAND(F.lit(BITMAP_BITS - 1))
-
-
-def _bitmap_row() -> Column:
-    return F.shiftright("_bit", _BITS_PER_ROW.bit_length() - 1)
-
-
-def _is_set() -> Column:
-    byte = F.expr(f"substring(_bitmap, cast(_bit % {_BITS_PER_ROW} div 8 as int) + 1, 1)")
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.coalesce(F.getbit(value, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
 
 
 def _suspects_marked(docs: DataFrame, text_column: str) -> DataFrame:
@@ -55,11 +31,9 @@ def _suspects_marked(docs: DataFrame, text_column: str) -> DataFrame:
     keyed = (docs.withColumn("_spaced", single_spaced(F.col(text_column)))
              .withColumn("_length", F.length("_spaced"))
              .withColumn("_prefix", F.xxhash64(F.left("_spaced", F.lit(PREFIX_CHARS)))))
-    shared = _shared_prefixes(keyed.select("_length", "_prefix"))
-    return (keyed.withColumn("_bit", _bit()).withColumn("_row", _bitmap_row())
-            .join(F.broadcast(shared), "_row", "left")
-            .withColumn("_suspect", _is_set())
-            .drop("_bit", "_row", "_bitmap"))
+    prefix = ["_length", "_prefix"]
+    shared = bitmap_of(keyed.groupBy(*prefix).count().where("count > 1"), prefix)
+    return candidates_marked(keyed, prefix, shared, "_suspect")
 
 
 def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

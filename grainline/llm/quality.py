@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from grainline.llm.examples import labelled_examples
+from grainline.llm.examples import distinct_examples, sketch
 from grainline.llm.text import id_remainder, read_table, utf8, written
 from grainline.operators.numbering import number_rows
 
@@ -60,17 +60,20 @@ def text_features(text: bytes) -> list[float]:
             float(stops < 0.01), 1 / math.sqrt(n_words)]
 
 
-def with_features(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of ``docs`` and the features of ``text``."""
+def with_features(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the sketch and the features of every document."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([text_features(text) for text in utf8(batch.column(len(kept)))]).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, rows.T.copy())], [*kept, *FEATURES])
+            texts = list(utf8(batch.column(1)))
+            rows = np.array([text_features(text) for text in texts]).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(sketch, texts), pa.int64()), *map(pa.array, rows.T.copy())],
+                ["doc_id", "sketch", *FEATURES])
 
-    schema = docs.select(*kept).schema
+    schema = docs.select("doc_id").schema.add("sketch", "long")
     for name in FEATURES:
         schema = schema.add(name, "double")
-    return docs.select(*kept, "text").mapInArrow(described, schema)
+    return docs.select("doc_id", "text").mapInArrow(described, schema)
 
 
 def _preferences(examples: DataFrame) -> DataFrame:
@@ -124,8 +127,8 @@ def rank_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     texts score alike, and null texts as empty ones. Without labels of both kinds
     nothing can be compared, and every document scores 1 unless all labels are 0.
     """
-    examples = written(with_features(labelled_examples(docs, labels, label), ["label", "order"]), "quality-examples")
-    rows = with_features(docs, ["doc_id"])
+    rows = written(with_features(docs), "quality-features")
+    examples = written(distinct_examples(rows, labels, label), "quality-examples")
     n, classes, mean = examples.agg(F.count("*"), F.count_distinct("label"), F.avg("label")).first()
     if classes < 2:
         return rows.select("doc_id", F.lit(0.0 if n and mean == 0 else 1.0).alias("score"))
