@@ -20,7 +20,7 @@ from grainline.datasets import DATASETS, TABLES
 from grainline.functions.dates import is_bad_text_date
 from grainline.model import DatasetSpec, TableSpec
 from grainline.operators.dedup import distinct_rows
-from grainline.operators.integrity import any_of, key_violations, orphan_values
+from grainline.operators.integrity import any_of, orphan_values, violating_keys
 from grainline.operators.numbering import fill_missing_keys
 from grainline.operators.skew import skew_join
 from grainline.plans.loading import EVENT_ID_ORDER
@@ -30,7 +30,7 @@ from grainline.sources.tables import read_table, typed
 KEY, NULL, BAD_DATE, ORPHAN = FAULTS = ("key", "null", "bad date", "orphan")
 FAULT = "fault"
 # Up to so many faulty values of a column are sent to every task.
-BROADCAST_VALUES = 1_000_000
+BROADCAST_VALUES = 2_000_000
 
 _SCHEMA = T.StructType([T.StructField("table_name", T.StringType())] + [T.StructField(c, T.LongType()) for c in (
     "n_rows", "n_repeats", "n_key_errors", "n_null_errors", "n_bad_dates", "n_orphans", "n_clean")])
@@ -50,13 +50,21 @@ def _marked(rows: DataFrame, faulty: DataFrame, key: str, path: str) -> DataFram
 
 
 def _own_faults(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
-    """The distinct rows of ``df`` with the first fault that shows in the table alone."""
-    rows = distinct_rows(df)
-    shared = (key_violations(df, spec).where("key_value IS NOT NULL AND n_versions > 1")
-              .select(F.col("key_value").alias(spec.key), F.lit(True).alias("_shared")))
+    """The distinct rows of ``df`` with the first fault that shows in the table alone.
+
+    A row that has its key to itself repeats no other, so only rows without a key or with
+    one that comes again are shuffled to tell repeats from differing rows."""
+    again = violating_keys(df, spec).where(F.col(spec.key).isNotNull()).select(spec.key, F.lit(True).alias("_again"))
+    marked = _marked(df, again, spec.key, f"{path}/again")
+    alone = F.col(spec.key).isNotNull() & F.col("_again").isNull()
+    distinct_rows(marked.where(~alone).drop("_again")).write.parquet(f"{path}/distinct")
+    others = typed(df.sparkSession.read.parquet(f"{path}/distinct"), spec)
+    shared = violating_keys(others, spec).where(F.col(spec.key).isNotNull()).select(spec.key, F.lit(True).alias("_shared"))
+    rows = marked.where(alone).select(*df.columns, F.lit(None).cast("boolean").alias("_shared")).unionByName(
+        others.join(shared, spec.key, "left"))
     required = [c for c in spec.required if c != spec.key]
     no_key = F.lit(False) if spec.key_assigned else F.col(spec.key).isNull()
-    return _marked(rows, shared, spec.key, path).withColumn(
+    return rows.withColumn(
         FAULT, F.when(no_key | F.col("_shared"), KEY)
         .when(any_of([F.col(c).isNull() for c in required]), NULL)
         .when(any_of([is_bad_text_date(F.col(c), p) for c, p in spec.text_dates.items()]), BAD_DATE)).drop("_shared")

@@ -12,6 +12,8 @@ block a load. Datasets are independent units.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +63,7 @@ def table_checks(tables: dict[str, DataFrame], spec: DatasetSpec) -> list[tuple]
     return rows
 
 
-def reload_dataset(spark: SparkSession, dataset: str, source_dir: str,
+def reload_dataset(spark: SparkSession, dataset: str, source_dir: str | Mapping[str, DataFrame],
                    warehouse: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Refresh one dataset into ``warehouse``; return its per-table report.
 

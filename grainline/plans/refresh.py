@@ -1,7 +1,7 @@
 """Bring a published dataset up to date by looking only at what changed.
 
 Rows of the published version and of the next extract are matched by their keys,
-with hashes in place of their other columns. Then only those rows are checked that a
+with a hash in place of their other columns, and only what differs is kept. Then only those rows are checked that a
 change can have broken: new and changed rows against all rules, and rows that refer to
 a parent that went away. Everything else passed when it was published. The outcome is
 that of a full reload: the next version is published whole if all checks pass, and
@@ -10,6 +10,8 @@ otherwise the one before stays current.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from grainline.datasets import DATASETS
 from grainline.model import TableSpec
 from grainline.operators.integrity import orphan_values, row_faults
 from grainline.operators.normalize import content_hashes
+from grainline.plans.cleaning import BROADCAST_VALUES
 from grainline.session import scratch_path, shared_dir
 from grainline.sources import versioned
 from grainline.sources.tables import read_table, typed
@@ -31,10 +34,11 @@ REFRESH_SCHEMA = T.StructType(
 
 def compare_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """``key``, its ``change`` and ``n_new``, the rows that hold it in ``new``. Two nulls
-    are equal. ``old`` holds each key once. Only keys and hashes are shuffled."""
+    are equal. ``old`` holds each key once. Only keys and hashes are shuffled; one hash is
+    enough, as rows are only compared with those of their own key."""
     def hashed(rows: DataFrame, is_new: int) -> DataFrame:
         others = [c for c in old.columns if c != key]
-        return rows.select(key, F.lit(is_new).alias("is_new"), F.struct(*content_hashes(others)).alias("content"))
+        return rows.select(key, F.lit(is_new).alias("is_new"), content_hashes(others)[0].alias("content"))
 
     per_key = hashed(old, 0).unionByName(hashed(new, 1)).groupBy(key).agg(
         F.count("*").alias("n"), F.sum("is_new").alias("n_new"),
@@ -43,13 +47,20 @@ def compare_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
                           .when(F.col("first") == F.col("last"), UNCHANGED).otherwise(CHANGED).alias("change"))
 
 
-def _passes(spec: TableSpec, new: dict[str, DataFrame], changes: dict[str, DataFrame]) -> bool:
+def _touched(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The new and changed ``rows``, stored. Their keys are sent to every task unless there
+    are too many, so that ``rows`` stay where they are."""
+    keys = changes.where(F.col("change").isin(ADDED, CHANGED)).select(key)
+    few = keys.count() <= BROADCAST_VALUES
+    return rows.join(F.broadcast(keys) if few else keys, key, "left_semi").checkpoint()
+
+
+def _passes(spec: TableSpec, new: dict[str, DataFrame], changes: dict[str, DataFrame], n_unchanged: int) -> bool:
     """Whether the next rows of a table keep all rules, given that the published ones do."""
     own = changes[spec.name]
     if not own.where(F.col(spec.key).isNull() | (F.col("n_new") > 1)).isEmpty():
         return False
-    touched = own.where(F.col("change").isin(ADDED, CHANGED)).select(spec.key)
-    rows = new[spec.name].join(touched, spec.key, "left_semi")
+    rows = _touched(new[spec.name], own, spec.key) if n_unchanged else new[spec.name]
     faults = row_faults(rows, spec).first()
     if faults["n_null_errors"] or faults["n_bad_dates"]:
         return False
@@ -62,7 +73,8 @@ def _passes(spec: TableSpec, new: dict[str, DataFrame], changes: dict[str, DataF
     return True
 
 
-def refresh_dataset(spark: SparkSession, dataset: str, source_dir: str, warehouse: str) -> DataFrame:
+def refresh_dataset(spark: SparkSession, dataset: str, source_dir: str | Mapping[str, DataFrame],
+                    warehouse: str) -> DataFrame:
     """Publish the extracts of ``source_dir`` as the next version of ``dataset`` in
     ``warehouse`` if they pass; return what changed in each table.
 
@@ -75,10 +87,13 @@ def refresh_dataset(spark: SparkSession, dataset: str, source_dir: str, warehous
     changes, counts = {}, {}
     for t in spec.tables:
         old = typed(spark.read.parquet(f"{current}/{t.name}"), t) if current else new[t.name].limit(0)
-        changes[t.name] = compare_by_key(old, new[t.name], t.key).checkpoint()
+        differs = (F.col("change") != UNCHANGED) | F.col(t.key).isNull() | (F.col("n_new") > 1)
+        changes[t.name] = compare_by_key(old, new[t.name], t.key).where(differs).checkpoint()
         # A removed key stands for one row, others for all that hold them.
-        counts[t.name] = dict(changes[t.name].groupBy("change").agg(F.sum(F.greatest("n_new", F.lit(1)))).collect())
-    passed = all(_passes(t, new, changes) for t in spec.tables)
+        found = dict(changes[t.name].where(F.col("change") != UNCHANGED).groupBy("change")
+                     .agg(F.sum(F.greatest("n_new", F.lit(1)))).collect())
+        counts[t.name] = found | {UNCHANGED: new[t.name].count() - found.get(ADDED, 0) - found.get(CHANGED, 0)}
+    passed = all(_passes(t, new, changes, counts[t.name][UNCHANGED]) for t in spec.tables)
     if passed and (current is None or any(set(c) - {UNCHANGED} for c in counts.values())):
         version = versioned.new_version(spark, warehouse, dataset)
         for t in spec.tables:
@@ -88,7 +103,8 @@ def refresh_dataset(spark: SparkSession, dataset: str, source_dir: str, warehous
                                  REFRESH_SCHEMA)
 
 
-def refresh_datasets(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def refresh_datasets(spark: SparkSession, source_dir: str | Mapping[str, DataFrame],
+                     warehouse: str | None = None) -> DataFrame:
     """Refresh all three datasets, each on its own; return what changed in each table."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
     rows = [row for dataset in DATASETS for row in refresh_dataset(spark, dataset, source_dir, warehouse).collect()]

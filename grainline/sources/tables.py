@@ -8,6 +8,8 @@ not fit fails the read loudly instead of being guessed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,11 @@ def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the three datasets, typed by its spec."""
-    spec = TABLES[name]
-    return typed(spark.read.parquet(table_path(spark, root, name)), spec)
+def read_table(spark: SparkSession, root: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One table of the three datasets, typed by its spec. ``root`` is a source folder,
+    or holds the tables themselves by name, which then need not be stored first."""
+    rows = spark.read.parquet(table_path(spark, root, name)) if isinstance(root, str) else root[name]
+    return typed(rows, TABLES[name])
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -1,7 +1,10 @@
 """Rows of large tables are compared and marked without shuffling them whole."""
 
+import re
+
 import pytest
 
+from grainline.datasets import TABLES
 from grainline.operators.normalize import content_hashes, same_multiset
 from grainline.plans import cleaning
 
@@ -29,3 +32,13 @@ def test_rows_stay_in_place_where_few_values_are_faulty(spark, tmp_path, monkeyp
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert ("SortMergeJoin" in plan) == (most == 0)
+
+
+def test_rows_alone_with_their_key_are_not_shuffled_to_find_repeats(spark, tmp_path):
+    spec = TABLES["merchants"]
+    rows = [(1, "a", "x"), (2, "b", "x"), (2, "b", "x"), (3, "c", "x"), (3, "d", "x"), (None, "e", "x"), (None, "e", "x"), (4, None, "x")]
+    judged = cleaning._own_faults(spark.createDataFrame(rows, spec.extract_schema), spec, str(tmp_path / "faults"))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(merchant_id#\d+L?, merchant_name", plan)
+    assert sorted(map(tuple, judged.select("merchant_id", "merchant_name", "fault").collect()), key=str) == [
+        (1, "a", None), (2, "b", None), (3, "c", "key"), (3, "d", "key"), (4, None, "null"), (None, "e", "key")]
