@@ -7,6 +7,8 @@ repeated rows counted once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from grainline.functions.dates import strict_date
 from grainline.functions.money import line_amount, money, money_sum
 from grainline.operators.dedup import distinct_rows
 from grainline.operators.numbering import number_rows
-from grainline.operators.skew import hot_keys, skew_join
 from grainline.plans.shop import lines_per_order, order_heads
 from grainline.plans.sqltext import MONEY as SQL_MONEY
 from grainline.plans.sqltext import date_sql
@@ -24,6 +25,8 @@ from grainline.sources.tables import read_table
 PERIOD_MONTHS = {"quarter": 3, "year": 12}
 # Ranks summed together; one row per block carries the running total onwards.
 RANKS_PER_BLOCK = 1_000_000
+# Order lines whose pairs are counted in one task, and products of one order paired in one task.
+LINES_PER_BLOCK, PRODUCTS_PER_PIECE = 100_000, 100
 
 
 def revenue_change_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,14 +108,23 @@ def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10)
     """The ``k`` products most often found in the same orders as each product.
 
     Each pair is counted once per order, lower id first, and mirrored after
-    counting. The products of an order that holds a large share of all lines are
-    spread over several tasks, and only the best ``k`` of each task are ranked."""
-    items = read_table(spark, source_dir, "order_items").select("order_id", "product_id")
-    baskets = items.distinct()
-    others = baskets.select("order_id", F.col("product_id").alias("companion_id"))
-    pairs = (skew_join(baskets, others, "order_id", hot=hot_keys(items, "order_id"))
-             .where(F.col("product_id") < F.col("companion_id"))
-             .groupBy("product_id", "companion_id").agg(F.count("*").alias("n_orders")))
+    counting. Pairs are made and counted within blocks of orders first, then over
+    all blocks. There are as many blocks as the lines need, so that the memory of
+    a task does not grow with the table. Large orders are cut into pieces that go
+    to several blocks."""
+    items = read_table(spark, source_dir, "order_items")
+    n = max(1, math.ceil(items.count() / LINES_PER_BLOCK))
+    orders = (items.where("order_id IS NOT NULL").groupBy("order_id")
+              .agg(F.collect_set("product_id").alias("products")).where(F.size("products") > 1))
+    pieces = orders.select("order_id", "products", F.explode(
+        F.sequence(F.lit(1), F.size("products"), F.lit(PRODUCTS_PER_PIECE))).alias("start"))
+    blocks = (pieces.withColumn("block", F.pmod(F.xxhash64("order_id", "start"), F.lit(n))).repartition(n, "block")
+              .select("block", "products", F.explode(F.slice("products", F.col("start"), PRODUCTS_PER_PIECE)).alias("product_id"))
+              .select("block", "product_id", F.explode("products").alias("companion_id"))
+              .where(F.col("product_id") < F.col("companion_id")))
+    pairs = (blocks.groupBy("block", "product_id", "companion_id").agg(F.count("*").alias("n_orders"))
+             .repartition(n, "product_id", "companion_id")
+             .groupBy("product_id", "companion_id").agg(F.sum("n_orders").alias("n_orders")))
     both = pairs.select("n_orders", F.inline(F.array(
         F.struct("product_id", "companion_id"),
         F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id")))))

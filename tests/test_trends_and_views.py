@@ -1,6 +1,7 @@
 """Periods, shares, companions, step times and published views: against their SQL
 on the large and the odd tables, and against values worked out by hand."""
 
+import re
 from datetime import date
 from decimal import Decimal as D
 
@@ -41,6 +42,23 @@ def test_products_of_the_same_order(spark, small_shop):
     assert trends.products_bought_together(spark, small_shop, k=1).count() == 3
 
 
+def test_pairs_are_counted_in_more_tasks_where_there_are_more_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trends, "LINES_PER_BLOCK", 10)
+    monkeypatch.setattr(trends, "PRODUCTS_PER_PIECE", 2)
+    # Order 0 holds products 0 to 8, the others two or three of them; each line comes twice.
+    baskets = [range(9), *[(n % 9, n * n % 9, 4) for n in range(1, 17)]]
+    lines = [(order, product) for order, products in enumerate(baskets) for product in products] * 2
+    items = [(n, order, product, 1, D("1.00")) for n, (order, product) in enumerate(lines)]
+    job = trends.products_bought_together(spark, write_tables(spark, str(tmp_path), SHOP | {"order_items": items}), k=3)
+    plan = job._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(product_id#\d+L?, companion_id#\d+L?, {-(-len(items) // 10)}\)", plan)
+    want = []
+    for a in range(9):
+        counts = [(-sum({a, b} <= set(basket) for basket in baskets), b) for b in range(9) if b != a]
+        want += [(a, rank, b, -n) for rank, (n, b) in enumerate(sorted(counts)[:3], 1)]
+    assert sorted(map(tuple, job.collect())) == want
+
+
 def test_running_share_over_blocks(spark, small_shop, monkeypatch):
     monkeypatch.setattr(trends, "RANKS_PER_BLOCK", 2)
     rows = sorted(trends.product_revenue_share(spark, small_shop).collect(), key=lambda r: r.revenue_rank)
